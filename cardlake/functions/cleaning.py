@@ -86,3 +86,38 @@ def day_end_instant(date: Column | str) -> Column:
     """The first instant of the next UTC day (exclusive end of ``date``)."""
     days = F.unix_date(_col(date)).cast("long") + 1
     return F.timestamp_seconds(days * 86_400)
+
+
+# ---------------------------------------------------------------- SQL text
+# The same rules as DuckDB SQL snippets.  Tests use them to build reference
+# queries that restate each job in plain SQL.
+
+def trimmed_sql(column: str) -> str:
+    return f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
+
+
+def zip_sql(column: str) -> str:
+    t = trimmed_sql(column)
+    return (f"COALESCE(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') "
+            f"THEN TRY_CAST({t} AS INTEGER) END, {ZIP_DEFAULT})")
+
+
+def phone_sql(column: str) -> str:
+    return (f"CASE WHEN regexp_full_match({column}, '[0-9]{{10}}') THEN '(' || substr({column}, 1, 3) "
+            f"|| ')' || substr({column}, 4, 3) || '-' || substr({column}, 7, 4) ELSE {column} END")
+
+
+def instant_sql(column: str) -> str:
+    pattern = ("[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+               "(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})")
+    return f"CASE WHEN regexp_full_match({column}, '{pattern}') THEN TRY_CAST({column} AS TIMESTAMPTZ) END"
+
+
+def title_sql(column: str) -> str:
+    return (f"array_to_string(list_transform(string_split(lower({column}), ' '), "
+            f"lambda w: upper(w[1:1]) || w[2:]), ' ')")
+
+
+def yyyymmdd_sql(column: str) -> str:
+    return (f"CASE WHEN regexp_full_match({column}, '[0-9]{{8}}') AND substr({column}, 1, 4) <> '0000' "
+            f"THEN CAST(try_strptime({column}, '%Y%m%d') AS DATE) END")

@@ -32,3 +32,12 @@ def cent_sum(value: Column | str) -> Column:
 def cent_sum_or_zero(value: Column | str) -> Column:
     """Exact cent sum of the non-NULL amounts; 0.0 when there are none."""
     return F.coalesce(cent_sum(value), F.lit(0.0))
+
+
+def cents_sql(column: str) -> str:
+    """DuckDB SQL for ``cents``: half-up rounding of the value's decimal text."""
+    return f"CAST(CAST({column} AS VARCHAR) AS DECIMAL(38,2))"
+
+
+def cent_sum_sql(column: str) -> str:
+    return f"CAST(sum({cents_sql(column)}) AS DOUBLE)"

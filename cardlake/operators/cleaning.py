@@ -13,10 +13,15 @@ from pyspark.sql import types as T
 from cardlake.functions.cleaning import (
     clean_zip,
     format_phone,
+    instant_sql,
     iso_instant,
+    phone_sql,
+    title_sql,
     title_words,
     year_month,
     yyyymmdd_date,
+    yyyymmdd_sql,
+    zip_sql,
 )
 from cardlake.schemas import CLEAN_TXN_COLUMNS
 
@@ -79,3 +84,29 @@ def month_prefix_filter(year: int, month: int):
     skipped.
     """
     return F.col("TIMEID").startswith(f"{int(year):04d}{int(month):02d}")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB restatements of the cleaning rules over the landed feeds; tests
+# compare the jobs with them and other reference queries nest them.
+
+CLEANED_TRANSACTIONS_SQL = (
+    "SELECT CUST_CC_NO, TIMEID, CUST_SSN, BRANCH_CODE, TRANSACTION_TYPE, TRANSACTION_VALUE, "
+    "TRANSACTION_ID, RECEIVED_AT, TXN_DATE, "
+    "CAST(year(TXN_DATE) * 100 + month(TXN_DATE) AS INTEGER) AS TXN_MONTH "
+    f"FROM (SELECT *, {yyyymmdd_sql('TIMEID')} AS TXN_DATE FROM card_txn_feed)"
+)
+
+CLEANED_BRANCHES_SQL = (
+    "SELECT BRANCH_CODE, BRANCH_NAME, BRANCH_STREET, BRANCH_CITY, BRANCH_STATE, "
+    f"{zip_sql('BRANCH_ZIP')} AS BRANCH_ZIP, {phone_sql('BRANCH_PHONE')} AS BRANCH_PHONE, "
+    f"{instant_sql('LAST_UPDATED')} AS LAST_UPDATED FROM branch_feed"
+)
+
+CLEANED_CUSTOMERS_SQL = (
+    f"SELECT SSN, {title_sql('FIRST_NAME')} AS FIRST_NAME, lower(MIDDLE_NAME) AS MIDDLE_NAME, "
+    f"{title_sql('LAST_NAME')} AS LAST_NAME, CREDIT_CARD_NO AS Credit_card_no, "
+    "concat_ws(', ', APT_NO, STREET_NAME) AS FULL_STREET_ADDRESS, CUST_CITY, CUST_STATE, CUST_COUNTRY, "
+    f"{zip_sql('CUST_ZIP')} AS CUST_ZIP, {phone_sql('CUST_PHONE')} AS CUST_PHONE, CUST_EMAIL, "
+    f"{instant_sql('LAST_UPDATED')} AS LAST_UPDATED FROM customer_feed"
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from cardlake.operators.cleaning import CLEANED_CUSTOMERS_SQL
 from cardlake.operators.keys import first_per_key
 from cardlake.schemas import CLEAN_CUSTOMER_COLUMNS
 
@@ -132,3 +133,52 @@ def shared_identity_groups(customers: DataFrame, max_iterations: int = 100) -> D
     return (labels.join(sizes, "label")
             .filter(F.col("group_size") >= 2)
             .select("SSN", F.col("label").alias("group_id"), "group_size"))
+
+
+# ------------------------------------------------------------ reference SQL
+
+_CC = f"({CLEANED_CUSTOMERS_SQL})"
+
+UPDATED_CUSTOMER_EMAILS_SQL = (
+    "WITH w AS (SELECT SSN, CUST_EMAIL FROM (SELECT *, row_number() OVER (PARTITION BY SSN "
+    "ORDER BY change_seq DESC) AS rn FROM email_updates WHERE SSN IS NOT NULL) WHERE rn = 1) "
+    "SELECT c.SSN, c.FIRST_NAME, c.MIDDLE_NAME, c.LAST_NAME, c.Credit_card_no, c.FULL_STREET_ADDRESS, "
+    "c.CUST_CITY, c.CUST_STATE, c.CUST_COUNTRY, c.CUST_ZIP, c.CUST_PHONE, "
+    "CASE WHEN w.SSN IS NOT NULL THEN w.CUST_EMAIL ELSE c.CUST_EMAIL END AS CUST_EMAIL, c.LAST_UPDATED "
+    f"FROM {_CC} c LEFT JOIN w ON c.SSN = w.SSN")
+
+_TIES = ", ".join(f"{c} ASC NULLS FIRST" for c in CLEAN_CUSTOMER_COLUMNS if c not in ("SSN", "LAST_UPDATED"))
+CUSTOMER_HISTORY_SCD2_SQL = (
+    "WITH v AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY SSN, LAST_UPDATED "
+    f"ORDER BY {_TIES}) AS _rn FROM {_CC} WHERE SSN IS NOT NULL AND LAST_UPDATED IS NOT NULL) WHERE _rn = 1) "
+    "SELECT *, LAST_UPDATED AS valid_from, lead(LAST_UPDATED) OVER w AS valid_to, "
+    "lead(LAST_UPDATED) OVER w IS NULL AS is_current FROM v "
+    "WINDOW w AS (PARTITION BY SSN ORDER BY LAST_UPDATED)")
+
+IDLE_CUSTOMERS_SQL = (
+    "SELECT DISTINCT SSN FROM customer_feed c WHERE SSN IS NOT NULL AND NOT EXISTS "
+    "(SELECT 1 FROM card_txn_feed t WHERE t.CUST_SSN = c.SSN)")
+
+STATES_WITHOUT_BRANCHES_SQL = (
+    "SELECT upper(CUST_STATE) AS state, CAST(count(DISTINCT SSN) AS BIGINT) AS customer_count "
+    "FROM customer_feed WHERE CUST_STATE IS NOT NULL AND upper(CUST_STATE) NOT IN "
+    "(SELECT upper(BRANCH_STATE) FROM branch_feed WHERE BRANCH_STATE IS NOT NULL) GROUP BY 1")
+
+STATE_PRESENCE_SQL = (
+    "WITH b AS (SELECT upper(BRANCH_STATE) AS state, count(DISTINCT BRANCH_CODE) AS branch_count "
+    "FROM branch_feed WHERE BRANCH_STATE IS NOT NULL GROUP BY 1), "
+    "c AS (SELECT upper(CUST_STATE) AS state, count(DISTINCT SSN) AS customer_count "
+    "FROM customer_feed WHERE CUST_STATE IS NOT NULL GROUP BY 1) "
+    "SELECT coalesce(b.state, c.state) AS state, CAST(coalesce(branch_count, 0) AS BIGINT) AS branch_count, "
+    "CAST(coalesce(customer_count, 0) AS BIGINT) AS customer_count FROM b FULL OUTER JOIN c ON b.state = c.state")
+
+SHARED_IDENTITY_GROUPS_SQL = (
+    "WITH RECURSIVE k AS (SELECT DISTINCT SSN, 'p:' || CUST_PHONE AS contact "
+    f"FROM {_CC} WHERE SSN IS NOT NULL AND CUST_PHONE IS NOT NULL UNION "
+    "SELECT DISTINCT SSN, 'e:' || lower(regexp_replace(CUST_EMAIL, '^\\s+|\\s+$', '', 'g')) "
+    f"FROM {_CC} WHERE SSN IS NOT NULL AND CUST_EMAIL IS NOT NULL), "
+    "e AS (SELECT DISTINCT a.SSN AS src, b.SSN AS dst FROM k a JOIN k b ON a.contact = b.contact "
+    "AND a.SSN <> b.SSN), "
+    "reach(src, dst) AS (SELECT src, dst FROM e UNION SELECT r.src, e.dst FROM reach r JOIN e ON r.dst = e.src), "
+    "g AS (SELECT src AS SSN, least(src, min(dst)) AS group_id FROM reach GROUP BY src) "
+    "SELECT SSN, group_id, CAST(count(*) OVER (PARTITION BY group_id) AS BIGINT) AS group_size FROM g")

@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.cleaning import day_end_instant
-from cardlake.functions.money import cents
+from cardlake.functions.money import cents, cents_sql
+from cardlake.operators.cleaning import CLEANED_CUSTOMERS_SQL, CLEANED_TRANSACTIONS_SQL
 from cardlake.operators.customers import customer_versions
-from cardlake.operators.keys import current_branches, current_customers
+from cardlake.operators.keys import (
+    CURRENT_BRANCHES_SQL,
+    CURRENT_CUSTOMERS_SQL,
+    current_branches,
+    current_customers,
+)
+from cardlake.schemas import CLEAN_CUSTOMER_COLUMNS
 
 # Largest dimension, in rows, that is ever broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -81,3 +88,36 @@ def out_of_state_spend(enriched: DataFrame) -> DataFrame:
     return (per.filter(F.col("out_of_state_count") > 0)
             .select("CUST_SSN", "out_of_state_count", "out_of_state_value",
                     (F.col("out_of_state_count") / F.col("_rows")).alias("share_of_rows")))
+
+
+# ------------------------------------------------------------ reference SQL
+
+_CT = f"({CLEANED_TRANSACTIONS_SQL})"
+
+ENRICHED_TRANSACTIONS_SQL = (
+    "SELECT t.TRANSACTION_ID, t.CUST_SSN, t.BRANCH_CODE, t.TXN_DATE, t.TRANSACTION_VALUE, "
+    "b.BRANCH_STATE, b.BRANCH_CITY, c.CUST_STATE, c.CUST_ZIP, c.LAST_NAME "
+    f"FROM {_CT} t LEFT JOIN ({CURRENT_BRANCHES_SQL}) b ON t.BRANCH_CODE = b.BRANCH_CODE "
+    f"LEFT JOIN ({CURRENT_CUSTOMERS_SQL}) c ON t.CUST_SSN = c.SSN")
+
+_VERSIONS_SQL = (
+    "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY SSN, LAST_UPDATED ORDER BY "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in CLEAN_CUSTOMER_COLUMNS if c not in ("SSN", "LAST_UPDATED"))
+    + f") AS _rn FROM ({CLEANED_CUSTOMERS_SQL}) WHERE SSN IS NOT NULL AND LAST_UPDATED IS NOT NULL) "
+    "WHERE _rn = 1")
+
+TXN_CUSTOMER_ASOF_SQL = (
+    "SELECT t.TRANSACTION_ID, t.CUST_SSN, t.TXN_DATE, v.CUST_STATE, v.CUST_ZIP, "
+    "v.LAST_UPDATED AS version_updated FROM (SELECT TRANSACTION_ID, CUST_SSN, TXN_DATE, "
+    "to_timestamp((date_diff('day', DATE '1970-01-01', TXN_DATE) + 1) * 86400) AS day_end "
+    f"FROM {_CT} WHERE CUST_SSN IS NOT NULL AND TXN_DATE IS NOT NULL) t "
+    f"ASOF LEFT JOIN ({_VERSIONS_SQL}) v ON t.CUST_SSN = v.SSN AND t.day_end > v.LAST_UPDATED")
+
+OUT_OF_STATE_SPEND_SQL = (
+    "WITH e AS (SELECT *, BRANCH_STATE IS NOT NULL AND CUST_STATE IS NOT NULL "
+    f"AND upper(BRANCH_STATE) <> upper(CUST_STATE) AS away FROM ({ENRICHED_TRANSACTIONS_SQL}) "
+    "WHERE CUST_SSN IS NOT NULL) "
+    "SELECT CUST_SSN, CAST(count(*) FILTER (WHERE away) AS BIGINT) AS out_of_state_count, "
+    f"CAST(sum({cents_sql('TRANSACTION_VALUE')}) FILTER (WHERE away) AS DOUBLE) AS out_of_state_value, "
+    "CAST(count(*) FILTER (WHERE away) AS DOUBLE) / count(*) AS share_of_rows "
+    "FROM e GROUP BY CUST_SSN HAVING count(*) FILTER (WHERE away) > 0")

@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake import params
+from cardlake.operators.cleaning import CLEANED_BRANCHES_SQL, CLEANED_CUSTOMERS_SQL
+
 _LONG_MAX = 9_223_372_036_854_775_807
 
 
@@ -81,3 +84,23 @@ def customer_details(customers: DataFrame, ssn: int | str) -> DataFrame:
     """
     key = int(ssn)
     return newest_per_key(customers.filter(F.col("SSN") == F.lit(key)), ["SSN"], "LAST_UPDATED")
+
+
+# ------------------------------------------------------------ reference SQL
+
+def newest_row_sql(source_sql: str, key: str, tie_columns: list[str]) -> str:
+    """DuckDB: the newest row per key (NULL update time oldest), ties by columns."""
+    ties = ", ".join(f"{c} ASC NULLS FIRST" for c in tie_columns)
+    return (f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+            f"ORDER BY LAST_UPDATED DESC NULLS LAST, {ties}) AS _rn FROM ({source_sql}) "
+            f"WHERE {key} IS NOT NULL) WHERE _rn = 1")
+
+
+_CUSTOMER_TIES = ["FIRST_NAME", "MIDDLE_NAME", "LAST_NAME", "Credit_card_no", "FULL_STREET_ADDRESS",
+                  "CUST_CITY", "CUST_STATE", "CUST_COUNTRY", "CUST_ZIP", "CUST_PHONE", "CUST_EMAIL"]
+_BRANCH_TIES = ["BRANCH_NAME", "BRANCH_STREET", "BRANCH_CITY", "BRANCH_STATE", "BRANCH_ZIP",
+                "BRANCH_PHONE"]
+
+CURRENT_CUSTOMERS_SQL = newest_row_sql(CLEANED_CUSTOMERS_SQL, "SSN", _CUSTOMER_TIES)
+CURRENT_BRANCHES_SQL = newest_row_sql(CLEANED_BRANCHES_SQL, "BRANCH_CODE", _BRANCH_TIES)
+CUSTOMER_DETAILS_SQL = f"SELECT * FROM ({CURRENT_CUSTOMERS_SQL}) WHERE SSN = {int(params.SSN)}"

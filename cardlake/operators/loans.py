@@ -181,3 +181,66 @@ def loan_attribute_profile(applications: DataFrame) -> DataFrame:
     # sum of counts is the row total; no second pass over the bodies is needed.
     total = F.sum("row_count").over(Window.partitionBy("field"))
     return counts.select("field", "value", "row_count", (F.col("row_count") / total).alias("share"))
+
+
+# ------------------------------------------------------------ reference SQL
+
+def _json_text(field: str) -> str:
+    return f"json_extract_string(e, '$.{field}')"
+
+
+_TEXT_FIELDS = [f for f in LOAN_FIELDS if f != "Credit_History"]
+
+EXPLODED_LOANS_SQL = (
+    "SELECT url, fetched_at, "
+    + ", ".join(
+        f"CASE WHEN regexp_full_match({_json_text(f)}, '[+-]?[0-9]+') "
+        f"THEN TRY_CAST({_json_text(f)} AS INTEGER) END AS {f}" if f == "Credit_History"
+        else f"{_json_text(f)} AS {f}" for f in LOAN_FIELDS)
+    + ", CASE WHEN regexp_full_match(" + _json_text("Application_Date") + ", '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    + "THEN CAST(try_strptime(" + _json_text("Application_Date") + ", '%Y-%m-%d') AS DATE) END "
+    + "AS Application_Date FROM (SELECT url, fetched_at, unnest(json_extract(body, '$[*]')) AS e "
+    + "FROM loan_responses WHERE status_code = 200 AND body IS NOT NULL)")
+
+ENDPOINT_STATUS_SQL = ("SELECT url, fetched_at, status_code, error, coalesce(status_code = 200, false) AS ok "
+                       "FROM loan_responses")
+
+_TOO_LONG_SQL = " OR ".join(f"coalesce(length({f}) > {n}, false)" for f, n in LOAN_LENGTH_LIMITS.items())
+_FIELDS_SQL = ", ".join(LOAN_FIELDS)
+_KEY_SUMMARY_SQL = (
+    f"WITH a AS (SELECT {_FIELDS_SQL} FROM ({EXPLODED_LOANS_SQL})), "
+    f"per AS (SELECT Application_ID, count(*) AS row_count, bool_or({_TOO_LONG_SQL}) AS too_long "
+    "FROM a GROUP BY Application_ID), "
+    "ver AS (SELECT Application_ID, count(*) AS versions FROM (SELECT DISTINCT * FROM a) GROUP BY Application_ID), "
+    "j AS (SELECT per.*, ver.versions, coalesce(per.Application_ID IN (SELECT Application_ID FROM loan_store), "
+    "false) AS stored FROM per JOIN ver ON per.Application_ID IS NOT DISTINCT FROM ver.Application_ID), "
+    "blocked AS (SELECT Application_ID FROM j WHERE Application_ID IS NULL OR too_long OR versions > 1) ")
+
+VALIDATE_LOANS_SQL = (
+    _KEY_SUMMARY_SQL
+    + "SELECT Application_ID, 'null_key' AS reason, CAST(row_count AS BIGINT) AS row_count FROM j "
+    "WHERE Application_ID IS NULL "
+    "UNION ALL SELECT Application_ID, 'too_long', row_count FROM j WHERE too_long "
+    "UNION ALL SELECT Application_ID, 'conflict', row_count FROM j WHERE Application_ID IS NOT NULL AND versions > 1 "
+    "UNION ALL SELECT Application_ID, 'stored', row_count FROM j WHERE Application_ID IS NOT NULL AND stored")
+
+# The batch is all or nothing: any blocking key rejects it and the table stays as stored.
+APPENDED_LOANS_SKIP_SQL = (
+    _KEY_SUMMARY_SQL
+    + f"SELECT {_FIELDS_SQL} FROM loan_store UNION ALL SELECT DISTINCT {_FIELDS_SQL} FROM a "
+    "WHERE (SELECT count(*) FROM blocked) = 0 "
+    "AND Application_ID NOT IN (SELECT Application_ID FROM loan_store)")
+
+INGESTED_LOANS_SQL = (
+    _KEY_SUMMARY_SQL
+    + f"SELECT {_FIELDS_SQL} FROM loan_store UNION ALL SELECT DISTINCT {_FIELDS_SQL} FROM a "
+    "WHERE Application_ID IS NOT NULL "
+    "AND Application_ID NOT IN (SELECT Application_ID FROM loan_store) "
+    "AND Application_ID NOT IN (SELECT Application_ID FROM blocked WHERE Application_ID IS NOT NULL)")
+
+LOAN_ATTRIBUTE_PROFILE_SQL = (
+    f"WITH a AS ({EXPLODED_LOANS_SQL}), l AS ("
+    + " UNION ALL ".join(f"SELECT '{f}' AS field, CAST({f} AS VARCHAR) AS value FROM a"
+                         for f in LOAN_FIELDS if f != "Application_ID")
+    + ") SELECT field, value, CAST(count(*) AS BIGINT) AS row_count, "
+    "CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM a) AS share FROM l GROUP BY field, value")

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.cleaning import ZIP_DEFAULT, clean_zip, format_phone, iso_instant
+from cardlake.operators.cleaning import (
+    CLEANED_BRANCHES_SQL,
+    CLEANED_CUSTOMERS_SQL,
+    CLEANED_TRANSACTIONS_SQL,
+)
 from cardlake.schemas import FEED_TXN_COLUMNS, TRANSACTION_TYPES
 
 _FORMATTED_PHONE = r"\A\([0-9]{3}\)[0-9]{3}-[0-9]{4}\z"
@@ -129,3 +134,72 @@ def master_data_quality(branch_feed: DataFrame, customer_feed: DataFrame) -> Dat
                    "'repeated_row', repeated_row) as (check, failing_rows)"),
             "total_rows"))
     return parts[0].unionByName(parts[1])
+
+
+# ------------------------------------------------------------ reference SQL
+
+_CT = f"({CLEANED_TRANSACTIONS_SQL})"
+_BODY = ", ".join(FEED_TXN_COLUMNS)
+
+DUPLICATE_TRANSACTION_REPORT_SQL = (
+    "WITH r AS (SELECT * FROM card_txn_feed WHERE TRANSACTION_ID IS NOT NULL), "
+    f"v AS (SELECT TRANSACTION_ID, count(*) AS versions FROM (SELECT DISTINCT {_BODY} FROM r) "
+    "GROUP BY TRANSACTION_ID) "
+    "SELECT TRANSACTION_ID, CAST(count(*) AS BIGINT) AS row_count, CAST(any_value(versions) AS BIGINT) "
+    "AS version_count, min(RECEIVED_AT) AS first_received, max(RECEIVED_AT) AS last_received "
+    "FROM r JOIN v USING (TRANSACTION_ID) GROUP BY TRANSACTION_ID HAVING count(*) >= 2")
+
+DEDUPED_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM card_txn_feed"
+
+_REASONS_SQL = (
+    "list_sort(list_filter([" + ", ".join([
+        "CASE WHEN TXN_DATE IS NULL THEN 'bad_date' END",
+        "CASE WHEN TRANSACTION_ID IS NULL THEN 'no_id' END",
+        "CASE WHEN CUST_CC_NO IS NULL THEN 'no_card' END",
+        "CASE WHEN CUST_SSN IS NULL THEN 'no_customer' END",
+        "CASE WHEN BRANCH_CODE IS NULL THEN 'no_branch' END",
+        "CASE WHEN TRANSACTION_VALUE IS NULL THEN 'no_value' END",
+        "CASE WHEN TRANSACTION_TYPE IS NULL OR lower(TRANSACTION_TYPE) NOT IN ("
+        + ", ".join(f"'{t.lower()}'" for t in TRANSACTION_TYPES) + ") THEN 'bad_type' END",
+    ]) + "], lambda x: x IS NOT NULL))")
+
+QUARANTINED_TRANSACTIONS_SQL = (
+    f"SELECT TRANSACTION_ID, RECEIVED_AT, TIMEID, reasons FROM (SELECT *, {_REASONS_SQL} AS reasons "
+    f"FROM {_CT}) WHERE len(reasons) > 0")
+
+ORPHAN_TRANSACTIONS_SQL = (
+    f"WITH t AS (SELECT TRANSACTION_ID, BRANCH_CODE, CUST_SSN FROM {_CT}) "
+    "SELECT TRANSACTION_ID, BRANCH_CODE, CUST_SSN, 'missing_branch' AS reason FROM t WHERE BRANCH_CODE IS NULL "
+    "UNION ALL SELECT *, 'unknown_branch' FROM t WHERE BRANCH_CODE IS NOT NULL AND NOT EXISTS "
+    "(SELECT 1 FROM branch_feed b WHERE b.BRANCH_CODE = t.BRANCH_CODE) "
+    "UNION ALL SELECT *, 'missing_customer' FROM t WHERE CUST_SSN IS NULL "
+    "UNION ALL SELECT *, 'unknown_customer' FROM t WHERE CUST_SSN IS NOT NULL AND NOT EXISTS "
+    "(SELECT 1 FROM customer_feed c WHERE c.SSN = t.CUST_SSN)")
+
+CARD_OWNER_MISMATCH_SQL = (
+    "SELECT t.TRANSACTION_ID, t.CUST_SSN, t.CUST_CC_NO, "
+    "(SELECT min(c.SSN) FROM customer_feed c WHERE c.CREDIT_CARD_NO = t.CUST_CC_NO) AS owner_ssn "
+    "FROM card_txn_feed t WHERE t.CUST_CC_NO IS NOT NULL AND t.CUST_SSN IS NOT NULL "
+    "AND EXISTS (SELECT 1 FROM customer_feed c WHERE c.SSN = t.CUST_SSN) "
+    "AND NOT EXISTS (SELECT 1 FROM customer_feed c WHERE c.SSN = t.CUST_SSN "
+    "AND c.CREDIT_CARD_NO = t.CUST_CC_NO)")
+
+
+def _quality_sql(table: str, feed: str, cleaned: str, key: str, zip_col: str, phone_col: str) -> str:
+    phone_bad = (f"{phone_col} IS NULL OR NOT regexp_full_match({phone_col}, "
+                 "'\\([0-9]{3}\\)[0-9]{3}-[0-9]{4}')")
+    checks = [("null_key", f"{key} IS NULL"), ("zip_defaulted", f"{zip_col} = {ZIP_DEFAULT}"),
+              ("phone_unformatted", phone_bad), ("bad_timestamp", "LAST_UPDATED IS NULL")]
+    parts = [f"SELECT '{table}' AS table_name, '{name}' AS \"check\", "
+             f"CAST(count(*) FILTER (WHERE {test}) AS BIGINT) AS failing_rows, "
+             f"CAST(count(*) AS BIGINT) AS total_rows FROM ({cleaned})" for name, test in checks]
+    parts.append(f"SELECT '{table}', 'repeated_row', CAST((SELECT count(*) FROM {feed}) - "
+                 f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {feed})) AS BIGINT), "
+                 f"CAST((SELECT count(*) FROM {feed}) AS BIGINT)")
+    return " UNION ALL ".join(parts)
+
+
+MASTER_DATA_QUALITY_SQL = (
+    _quality_sql("branches", "branch_feed", CLEANED_BRANCHES_SQL, "BRANCH_CODE", "BRANCH_ZIP", "BRANCH_PHONE")
+    + " UNION ALL "
+    + _quality_sql("customers", "customer_feed", CLEANED_CUSTOMERS_SQL, "SSN", "CUST_ZIP", "CUST_PHONE"))

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.cleaning import month_label
-from cardlake.functions.money import cent_sum
+from cardlake.functions.money import cent_sum, cent_sum_sql
+from cardlake.operators.cleaning import CLEANED_CUSTOMERS_SQL, CLEANED_TRANSACTIONS_SQL
+from cardlake.operators.loans import EXPLODED_LOANS_SQL
 
 
 def top_k(groups: DataFrame, measure: str, key: str, k: int) -> DataFrame:
@@ -119,3 +121,56 @@ def loan_approval_by_segment(loans: DataFrame) -> DataFrame:
     return cubed.select(*dims, *flags, "application_count", "approved_count",
                         (F.col("approved_count") * F.lit(100.0) / F.col("application_count"))
                         .alias("approval_pct"))
+
+
+# ------------------------------------------------------------ reference SQL
+
+_CT = f"({CLEANED_TRANSACTIONS_SQL})"
+_CC = f"({CLEANED_CUSTOMERS_SQL})"
+
+TOP_TRANSACTION_TYPES_SQL = (
+    "SELECT min(TRANSACTION_TYPE) AS TRANSACTION_TYPE, CAST(count(*) AS BIGINT) AS transaction_count "
+    f"FROM {_CT} GROUP BY lower(TRANSACTION_TYPE) "
+    "ORDER BY transaction_count DESC, TRANSACTION_TYPE ASC NULLS LAST LIMIT 1")
+
+TOP_CUSTOMER_STATES_SQL = (
+    "SELECT min(CUST_STATE) AS CUST_STATE, CAST(count(*) AS BIGINT) AS customer_count "
+    f"FROM {_CC} GROUP BY lower(CUST_STATE) "
+    "ORDER BY customer_count DESC, CUST_STATE ASC NULLS LAST LIMIT 1")
+
+_SPEND_SQL = (f"SELECT CUST_SSN, {cent_sum_sql('TRANSACTION_VALUE')} AS total_transaction_amount "
+              f"FROM {_CT} GROUP BY CUST_SSN "
+              "ORDER BY total_transaction_amount DESC NULLS LAST, CUST_SSN ASC NULLS LAST")
+TOP_CUSTOMERS_SQL = _SPEND_SQL + " LIMIT 10"
+HIGHEST_SPENDER_SQL = _SPEND_SQL + " LIMIT 1"
+
+BUSIEST_TRANSACTION_MONTHS_SQL = (
+    "SELECT strftime(TXN_DATE, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM {_CT} WHERE TXN_DATE IS NOT NULL GROUP BY 1 ORDER BY row_count DESC, month ASC LIMIT 3")
+
+BUSIEST_LOAN_MONTHS_SQL = (
+    "SELECT month, CAST(count(*) AS BIGINT) AS row_count FROM (SELECT DISTINCT Application_ID, "
+    f"strftime(Application_Date, '%Y-%m') AS month FROM ({EXPLODED_LOANS_SQL}) "
+    "WHERE Application_ID IS NOT NULL AND Application_Date IS NOT NULL) "
+    "GROUP BY month ORDER BY row_count DESC, month ASC LIMIT 3")
+
+SELF_EMPLOYED_APPROVAL_RATE_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS cohort_count, "
+    "CAST(count(*) FILTER (WHERE Application_Status = 'Y') AS BIGINT) AS outcome_count, "
+    "CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE Application_Status = 'Y') AS DOUBLE) "
+    "* 100.0 / count(*) END AS percentage FROM loan_store WHERE Self_Employed = 'Yes'")
+
+MARRIED_MALE_REJECTION_RATE_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS cohort_count, "
+    "CAST(count(*) FILTER (WHERE Application_Status = 'N') AS BIGINT) AS outcome_count, "
+    "CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE Application_Status = 'N') AS DOUBLE) "
+    "* 100.0 / count(*) END AS percentage FROM loan_store WHERE Gender = 'Male' AND Married = 'Yes'")
+
+LOAN_APPROVAL_BY_SEGMENT_SQL = (
+    "SELECT Gender, Married, Self_Employed, Property_Area, "
+    "GROUPING(Gender) = 1 AS gender_total, GROUPING(Married) = 1 AS married_total, "
+    "GROUPING(Self_Employed) = 1 AS self_employed_total, GROUPING(Property_Area) = 1 AS property_area_total, "
+    "CAST(count(*) AS BIGINT) AS application_count, "
+    "CAST(count(*) FILTER (WHERE Application_Status = 'Y') AS BIGINT) AS approved_count, "
+    "CAST(count(*) FILTER (WHERE Application_Status = 'Y') AS DOUBLE) * 100.0 / count(*) AS approval_pct "
+    "FROM loan_store GROUP BY CUBE (Gender, Married, Self_Employed, Property_Area)")

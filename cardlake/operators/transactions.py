@@ -14,9 +14,15 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.cleaning import yyyymmdd_date
-from cardlake.functions.money import cent_sum
-from cardlake.operators.cleaning import month_prefix_filter
+from cardlake import params
+from cardlake.functions.cleaning import yyyymmdd_date, yyyymmdd_sql
+from cardlake.functions.money import cent_sum, cent_sum_sql
+from cardlake.operators.cleaning import (
+    CLEANED_BRANCHES_SQL,
+    CLEANED_CUSTOMERS_SQL,
+    CLEANED_TRANSACTIONS_SQL,
+    month_prefix_filter,
+)
 from cardlake.schemas import FEED_TXN_COLUMNS
 
 
@@ -165,3 +171,55 @@ def statement_batch(requests: DataFrame, txns: DataFrame) -> DataFrame:
     card_rows = dated.join(by_card, (dated["CUST_CC_NO"] == by_card["_card"])
                            & dated["TXN_DATE"].between(by_card["_start"], by_card["_end"]))
     return ssn_rows.select(*out_cols).unionByName(card_rows.select(*out_cols))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB restatements of the scheduled runs, used by the tests.
+
+_CT = f"({CLEANED_TRANSACTIONS_SQL})"
+_LISTING_COLS = ", ".join(FEED_TXN_COLUMNS)
+_YM = int(params.YEAR) * 100 + int(params.MONTH)
+
+TRANSACTIONS_BY_ZIP_SQL = (
+    f"SELECT {_LISTING_COLS} FROM {_CT} WHERE TXN_MONTH = {_YM} AND CUST_SSN IN "
+    f"(SELECT SSN FROM ({CLEANED_CUSTOMERS_SQL}) WHERE SSN IS NOT NULL "
+    f"AND CUST_ZIP = {parse_zip_argument(params.ZIP_CODE)}) "
+    "ORDER BY TIMEID DESC, TRANSACTION_ID")
+
+TOTALS_FOR_TYPE_SQL = (
+    f"SELECT CAST(count(*) AS BIGINT) AS transaction_count, {cent_sum_sql('TRANSACTION_VALUE')} AS total_value "
+    f"FROM {_CT} WHERE lower(TRANSACTION_TYPE) = lower('{params.TRANSACTION_TYPE}')")
+
+BRANCH_TOTALS_IN_STATE_SQL = (
+    "SELECT BRANCH_CODE, CAST(count(*) AS BIGINT) AS transaction_count, "
+    f"{cent_sum_sql('TRANSACTION_VALUE')} AS total_value FROM {_CT} WHERE BRANCH_CODE IN "
+    f"(SELECT BRANCH_CODE FROM ({CLEANED_BRANCHES_SQL}) "
+    f"WHERE lower(BRANCH_STATE) = lower('{params.BRANCH_STATE}')) GROUP BY BRANCH_CODE")
+
+MONTHLY_BILL_SQL = (
+    f"SELECT {_LISTING_COLS} FROM {_CT} WHERE CUST_CC_NO = '{params.CARD_NUMBER}' "
+    f"AND TXN_MONTH = {_YM} ORDER BY TIMEID DESC, TRANSACTION_ID")
+
+BILLING_RUN_SQL = (
+    "SELECT CUST_CC_NO, TXN_MONTH AS month, CAST(count(*) AS BIGINT) AS transaction_count, "
+    f"{cent_sum_sql('TRANSACTION_VALUE')} AS total_value FROM {_CT} GROUP BY CUST_CC_NO, TXN_MONTH")
+
+
+def _iso(text: str) -> str:
+    return parse_yyyymmdd(text).isoformat()
+
+
+TRANSACTIONS_BETWEEN_SQL = (
+    f"SELECT {_LISTING_COLS} FROM {_CT} WHERE CUST_SSN = {int(params.SSN)} "
+    f"AND TXN_DATE BETWEEN DATE '{_iso(params.RANGE_START)}' AND DATE '{_iso(params.RANGE_END)}' "
+    "ORDER BY TIMEID DESC, TRANSACTION_ID")
+
+STATEMENT_BATCH_SQL = (
+    f"WITH r AS (SELECT request_id, lookup_kind, lookup_key, {yyyymmdd_sql('start_date')} AS s, "
+    f"{yyyymmdd_sql('end_date')} AS e FROM statement_requests), "
+    "v AS (SELECT * FROM r WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e) "
+    f"SELECT v.request_id, {', '.join('t.' + c for c in FEED_TXN_COLUMNS)} FROM v JOIN {_CT} t "
+    "ON t.TXN_DATE BETWEEN v.s AND v.e AND ("
+    "(v.lookup_kind = 'ssn' AND regexp_full_match(v.lookup_key, '[0-9]+') "
+    "AND TRY_CAST(v.lookup_key AS BIGINT) = t.CUST_SSN) "
+    "OR (v.lookup_kind = 'card' AND v.lookup_key = t.CUST_CC_NO))")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake import params
 from cardlake.config import work_path
 from cardlake.operators import (
     analytics,
@@ -27,14 +28,13 @@ from cardlake.plans import warehouse
 from cardlake.plans.feedset import FeedSet
 from cardlake.schemas import CLEAN_CUSTOMER_COLUMNS, LOAN_TABLE
 
-# Parameters of the scheduled parameterized runs.
-DEFAULT_ZIP = "36044"
-DEFAULT_MONTH = (2019, 12)
-DEFAULT_TYPE = "food"
-DEFAULT_STATE = "PA"
-DEFAULT_SSN = 100288317
-DEFAULT_CARD = "4000794183182323"
-DEFAULT_RANGE = ("20191201", "20200131")
+DEFAULT_ZIP = params.ZIP_CODE
+DEFAULT_MONTH = (params.YEAR, params.MONTH)
+DEFAULT_TYPE = params.TRANSACTION_TYPE
+DEFAULT_STATE = params.BRANCH_STATE
+DEFAULT_SSN = params.SSN
+DEFAULT_CARD = params.CARD_NUMBER
+DEFAULT_RANGE = (params.RANGE_START, params.RANGE_END)
 
 
 # ------------------------------------------------------------ cleaning
