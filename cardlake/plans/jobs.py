@@ -373,3 +373,13 @@ def loan_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_attribute_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.loan_attribute_profile(FeedSet(spark, data_dir).applications)
+
+
+# --------------------------------------------------------------- SQL
+
+def sql_over_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register cleaned branches and transactions and answer branch totals in SQL."""
+    from cardlake.plans.sql_views import branch_totals_by_state_sql, register_views
+    f = FeedSet(spark, data_dir)
+    register_views({"branches": f.branches, "transactions": f.transactions})
+    return branch_totals_by_state_sql(spark, DEFAULT_STATE)
