@@ -383,3 +383,20 @@ def sql_over_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     f = FeedSet(spark, data_dir)
     register_views({"branches": f.branches, "transactions": f.transactions})
     return branch_totals_by_state_sql(spark, DEFAULT_STATE)
+
+
+# ------------------------------------------------------------- models
+
+def loan_approval_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlake.operators.models import loan_approval_model
+    return loan_approval_model(FeedSet(spark, data_dir).raw("loan_store"))
+
+
+def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlake.operators.models import customer_segments
+    return customer_segments(FeedSet(spark, data_dir).transactions)
+
+
+def monthly_spend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlake.operators.models import monthly_spend_forecast
+    return monthly_spend_forecast(FeedSet(spark, data_dir).transactions)
