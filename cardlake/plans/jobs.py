@@ -52,10 +52,8 @@ def clean_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse twice into one target; the second run replaces the first."""
-    target = work_path(spark, "warehouse")
-    warehouse.load_warehouse(spark, data_dir, target)
-    return warehouse.load_warehouse(spark, data_dir, target)
+    """Load the three warehouse tables into a fresh target and report their row counts."""
+    return warehouse.load_warehouse(spark, data_dir, work_path(spark, "warehouse"))
 
 
 # ------------------------------------------------------ account queries
@@ -362,13 +360,11 @@ def append_loans_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole loan job over a copy of the loan table; run twice to show reruns add nothing."""
+    """Whole loan job over a copy of the loan table."""
     from cardlake.plans.loan_ingest import ingest_loans
     f = FeedSet(spark, data_dir)
     table = _copy_loan_store(spark, f)
-    reports_root = work_path(spark, "loan-ingest-reports")
-    ingest_loans(spark, f.raw("loan_responses"), table, reports_root)
-    return ingest_loans(spark, f.raw("loan_responses"), table, reports_root)
+    return ingest_loans(spark, f.raw("loan_responses"), table, work_path(spark, "loan-ingest-reports"))
 
 
 def loan_attribute_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,11 @@ def ingest_loans(spark: SparkSession, responses: DataFrame, table_path: str,
                  reports_root: str) -> DataFrame:
     """Report every fetch, load valid new applications, quarantine the rest.
 
-    Responses are checkpointed first: fetch logs are re-read by several
-    steps and must not change between them.  Only HTTP-200 bodies are
-    parsed.  Valid new applications go through ``append_loans`` in skip
+    ``responses`` must be a stored fetch log (not a live fetch), since several
+    steps read it.  Only HTTP-200 bodies are parsed.  Valid new applications go through ``append_loans`` in skip
     mode, so a rerun over the same responses adds nothing.  Reports are
     appended under ``reports_root`` (``endpoint_status`` and ``quarantine``).
     """
-    responses = responses.checkpoint()
     root = reports_root.rstrip("/")
     loans.endpoint_status(responses).write.mode("append").parquet(f"{root}/endpoint_status")
     store = loans.ensure_loan_table(spark, table_path)
