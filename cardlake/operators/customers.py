@@ -135,6 +135,21 @@ def shared_identity_groups(customers: DataFrame, max_iterations: int = 100) -> D
             .select("SSN", F.col("label").alias("group_id"), "group_size"))
 
 
+def card_reissues(customers: DataFrame) -> DataFrame:
+    """Card changes between consecutive versions of each customer.
+
+    One row per version whose card number differs from the previous
+    version's (both non-NULL): ``(SSN, old_card, new_card, changed_at)``.
+    """
+    versions = customer_versions(customers).select("SSN", "LAST_UPDATED", "Credit_card_no")
+    w = Window.partitionBy("SSN").orderBy("LAST_UPDATED")
+    prev = F.lag("Credit_card_no").over(w)
+    return (versions.select("SSN", prev.alias("old_card"), F.col("Credit_card_no").alias("new_card"),
+                            F.col("LAST_UPDATED").alias("changed_at"))
+            .filter(F.col("old_card").isNotNull() & F.col("new_card").isNotNull()
+                    & (F.col("old_card") != F.col("new_card"))))
+
+
 # ------------------------------------------------------------ reference SQL
 
 _CC = f"({CLEANED_CUSTOMERS_SQL})"
@@ -182,3 +197,10 @@ SHARED_IDENTITY_GROUPS_SQL = (
     "reach(src, dst) AS (SELECT src, dst FROM e UNION SELECT r.src, e.dst FROM reach r JOIN e ON r.dst = e.src), "
     "g AS (SELECT src AS SSN, least(src, min(dst)) AS group_id FROM reach GROUP BY src) "
     "SELECT SSN, group_id, CAST(count(*) OVER (PARTITION BY group_id) AS BIGINT) AS group_size FROM g")
+
+CARD_REISSUES_SQL = (
+    "WITH v AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY SSN, LAST_UPDATED "
+    f"ORDER BY {_TIES}) AS _rn FROM {_CC} WHERE SSN IS NOT NULL AND LAST_UPDATED IS NOT NULL) WHERE _rn = 1), "
+    "l AS (SELECT SSN, lag(Credit_card_no) OVER (PARTITION BY SSN ORDER BY LAST_UPDATED) AS old_card, "
+    "Credit_card_no AS new_card, LAST_UPDATED AS changed_at FROM v) "
+    "SELECT * FROM l WHERE old_card IS NOT NULL AND new_card IS NOT NULL AND old_card <> new_card")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake.schemas import LOAN_FIELDS, LOAN_LENGTH_LIMITS, LOAN_TABLE
+from cardlake.sources.tables import ensure_table
 
 _WHOLE_INTEGER = r"\A[+-]?[0-9]+\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -99,13 +100,7 @@ def validate_loans(applications: DataFrame, store: DataFrame) -> DataFrame:
 
 def ensure_loan_table(spark: SparkSession, path: str) -> DataFrame:
     """Create an empty typed loan table at ``path`` unless one exists; return it."""
-    try:
-        return spark.read.schema(LOAN_TABLE).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    spark.createDataFrame([], LOAN_TABLE).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(LOAN_TABLE).parquet(path)
+    return ensure_table(spark, path, LOAN_TABLE)
 
 
 def batch_problems(batch: DataFrame, store: DataFrame) -> dict[str, int]:

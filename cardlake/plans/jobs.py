@@ -396,3 +396,17 @@ def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_spend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardlake.operators.models import monthly_spend_forecast
     return monthly_spend_forecast(FeedSet(spark, data_dir).transactions)
+
+
+# ------------------------------------------------------ further reports
+
+def card_reissues_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cust_ops.card_reissues(FeedSet(spark, data_dir).customers)
+
+
+def refund_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.refund_summary(FeedSet(spark, data_dir).transactions)
+
+
+def arrival_delay_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.arrival_delay_profile(FeedSet(spark, data_dir).transactions)
