@@ -28,8 +28,8 @@ def test_approx_quantiles_rank_error(spark, medium_dir):
     approx = {r.type: r for r in distributions.approx_value_quantiles_by_type(txns).collect()}
     values = txns.filter(F.col("TRANSACTION_VALUE").isNotNull()) \
         .select(F.lower("TRANSACTION_TYPE").alias("type"), "TRANSACTION_VALUE").toPandas()
-    for type_, group in values.groupby(values["type"].fillna("\0")):
-        key = None if type_ == "\0" else type_
+    for type_, group in values.groupby("type", dropna=False):
+        key = None if not isinstance(type_, str) else type_
         v = group["TRANSACTION_VALUE"].to_numpy()
         n = len(v)
         row = approx[key]
