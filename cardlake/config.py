@@ -45,14 +45,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    value = spark.conf.get(CHECKPOINT_KEY, None)
-    if value:
-        return value
     value = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if value:
         return value
     current = spark.sparkContext.getCheckpointDir()
-    return current or None
+    if current:
+        # setCheckpointDir appends a per-application sub-folder; jobs use its parent.
+        return current.rsplit("/", 1)[0]
+    return None
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -63,7 +63,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(configured)
         return configured
     local = tempfile.mkdtemp(prefix="cardlake-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
@@ -93,3 +92,13 @@ def is_local_path(path: str) -> bool:
 def makedirs_local(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def reliable_checkpoint(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint, the files survive the loss of the executor
+    that wrote them, so later stages never need the discarded lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

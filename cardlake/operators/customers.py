@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from cardlake.config import reliable_checkpoint
 from pyspark.sql import Window
 
 from cardlake.operators.cleaning import CLEANED_CUSTOMERS_SQL
@@ -114,14 +116,14 @@ def shared_identity_groups(customers: DataFrame, max_iterations: int = 100) -> D
     # Only contacts held by two or more SSNs can link anything.
     shared = (edges.groupBy("contact").agg(F.count(F.lit(1)).alias("_n"))
               .filter(F.col("_n") > 1).select("contact"))
-    edges = edges.join(shared, "contact", "left_semi").checkpoint()
+    edges = reliable_checkpoint(edges.join(shared, "contact", "left_semi"))
 
-    labels = edges.select("SSN").distinct().withColumn("label", F.col("SSN")).checkpoint()
+    labels = reliable_checkpoint(edges.select("SSN").distinct().withColumn("label", F.col("SSN")))
     for _ in range(max_iterations):
         contact_label = (edges.join(labels, "SSN")
                          .groupBy("contact").agg(F.min("label").alias("clabel")))
-        new_labels = (edges.join(contact_label, "contact")
-                      .groupBy("SSN").agg(F.min("clabel").alias("label"))).checkpoint()
+        new_labels = reliable_checkpoint(edges.join(contact_label, "contact")
+                                         .groupBy("SSN").agg(F.min("clabel").alias("label")))
         changed = (new_labels.alias("n").join(labels.alias("o"), "SSN")
                    .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new_labels

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+
+from cardlake.config import reliable_checkpoint
 from pyspark.sql import types as T
 
 from cardlake.schemas import LOAN_FIELDS, LOAN_LENGTH_LIMITS, LOAN_TABLE
@@ -132,7 +134,8 @@ def append_loans(spark: SparkSession, batch: DataFrame, table_path: str,
     if on_conflict not in ("error", "skip"):
         raise ValueError("on_conflict must be 'error' or 'skip'")
     store = ensure_loan_table(spark, table_path)
-    rows = batch.select(*[F.col(c).cast(LOAN_TABLE[c].dataType).alias(c) for c in LOAN_FIELDS]).checkpoint()
+    rows = reliable_checkpoint(batch.select(*[F.col(c).cast(LOAN_TABLE[c].dataType).alias(c)
+                                              for c in LOAN_FIELDS]))
     problems = batch_problems(rows, store)
     fatal = ["null_key", "too_long", "conflict"]
     if on_conflict == "error":

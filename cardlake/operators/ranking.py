@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.config import reliable_checkpoint
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
     cond = None
@@ -44,10 +46,10 @@ def cumulative_counts(df: DataFrame, group_cols: Sequence[str], value_col: str,
     nparts = int(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
     hist = (df.filter(F.col(value_col).isNotNull())
             .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("n")))
-    ranged = (hist.repartitionByRange(nparts, *[F.col(c).asc_nulls_first() for c in group_cols],
-                                      F.col(value_col).asc())
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint())
+    ranged = reliable_checkpoint(
+        hist.repartitionByRange(nparts, *[F.col(c).asc_nulls_first() for c in group_cols],
+                                F.col(value_col).asc())
+        .withColumn("_pid", F.spark_partition_id()))
     local_w = (Window.partitionBy("_pid", *group_cols).orderBy(value_col)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local_upto", F.sum("n").over(local_w))
