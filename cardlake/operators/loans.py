@@ -50,8 +50,9 @@ def explode_loans(responses: DataFrame) -> DataFrame:
     """
     ok = responses.filter((F.col("status_code") == 200) & F.col("body").isNotNull())
     parsed = F.from_json("body", _APPLICATION_TEXT, {"mode": "FAILFAST"})
-    checked = F.when(F.json_array_length("body").isNull(),
-                     F.raise_error(F.lit("loan endpoint body is not a JSON array"))).otherwise(parsed)
+    not_objects = F.json_array_length("body").isNull() | F.exists(parsed, lambda e: e.isNull())
+    checked = F.when(not_objects, F.raise_error(F.lit("loan endpoint body is not a JSON array of objects"))) \
+        .otherwise(parsed)
     rows = ok.select("url", "fetched_at", F.inline(checked))
     history = F.col("Credit_History")
     app_date = F.col("Application_Date")

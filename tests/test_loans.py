@@ -93,7 +93,8 @@ def test_bodies_explode_with_loose_fields(spark):
     assert str(got["LP2"].Application_Date) == "2020-02-03"
 
 
-@pytest.mark.parametrize("broken", ['{"Application_ID": "LP1"}', "[{broken", "not json"])
+@pytest.mark.parametrize("broken", ['{"Application_ID": "LP1"}', "[{broken", "not json", "[1, 2]", "[null]",
+                                    '[{"Application_ID": "LP1"}, 5]', "[[]]"])
 def test_broken_body_fails_the_job(spark, broken):
     with pytest.raises(Exception):
         loans.explode_loans(_responses(spark, [(200, broken)])).collect()
