@@ -100,8 +100,9 @@ def shared_identity_groups(customers: DataFrame, max_iterations: int = 100) -> D
 
     The graph is bipartite: SSN -- contact value.  Minimum-label propagation
     alternates two aggregations (label of each contact = smallest label of
-    its SSNs, label of each SSN = smallest label of its contacts) until no
-    label changes.  Each round is a pair of shuffles with map-side combine,
+    its SSNs, label of each SSN = smallest label of its contacts), then lets
+    every SSN adopt its label's label (pointer jumping), until no label
+    changes.  Each round is a pair of shuffles with map-side combine,
     so a contact shared by a huge number of customers is reduced on every
     mapper first.  Every round's labels are a reliable checkpoint in the
     shared checkpoint folder, which keeps the lineage short and lets a lost
@@ -122,8 +123,14 @@ def shared_identity_groups(customers: DataFrame, max_iterations: int = 100) -> D
     for _ in range(max_iterations):
         contact_label = (edges.join(labels, "SSN")
                          .groupBy("contact").agg(F.min("label").alias("clabel")))
-        new_labels = reliable_checkpoint(edges.join(contact_label, "contact")
-                                         .groupBy("SSN").agg(F.min("clabel").alias("label")))
+        hop = (edges.join(contact_label, "contact")
+               .groupBy("SSN").agg(F.min("clabel").alias("label")))
+        # Pointer jumping: also take the label of one's label, so long chains
+        # of shared contacts collapse in logarithmically many rounds.
+        jumped = hop.alias("a").join(hop.alias("b"), F.col("a.label") == F.col("b.SSN"), "left") \
+            .select(F.col("a.SSN").alias("SSN"),
+                    F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+        new_labels = reliable_checkpoint(jumped)
         changed = (new_labels.alias("n").join(labels.alias("o"), "SSN")
                    .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new_labels

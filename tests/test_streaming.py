@@ -76,3 +76,24 @@ def test_lower_sequence_never_overwrites(spark):
     S.run_available(S.email_winners(S.feed_stream(spark, landing, EMAIL_UPDATES), changes, ckpt))
     winners = S.latest_from_changelog(spark, changes, ["SSN"], S.EMAIL_WINNER_SCHEMA).collect()
     assert [(w.SSN, w.CUST_EMAIL) for w in winners] == [(1, "new@example.com")]
+
+
+def test_daily_totals_are_final_and_drop_rows_past_the_allowance(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    landing, sink, ckpt = f"{base}/landing", f"{base}/sink", f"{base}/ckpt"
+    _land(spark, [_rows("20200101", dt.datetime(2020, 1, 1, 12), 1, 1.0),
+                  _rows("20200101", dt.datetime(2020, 1, 1, 13), 2, 2.0),
+                  _rows("20200102", dt.datetime(2020, 1, 2, 12), 3, 4.0)], landing)
+    S.run_available(S.branch_daily_totals(S.feed_stream(spark, landing), sink, ckpt, "1 day"))
+    _land(spark, [_rows("20200110", dt.datetime(2020, 1, 10, 12), 4, 8.0)], landing)
+    S.run_available(S.branch_daily_totals(S.feed_stream(spark, landing), sink, ckpt, "1 day"))
+    # Arrives after the watermark passed January 1st: too late, dropped.
+    _land(spark, [_rows("20200101", dt.datetime(2020, 1, 11, 12), 5, 16.0),
+                  _rows("20200120", dt.datetime(2020, 1, 20, 12), 6, 32.0)], landing)
+    S.run_available(S.branch_daily_totals(S.feed_stream(spark, landing), sink, ckpt, "1 day"))
+    got = {str(r.day): (r.transaction_count, r.total_value)
+           for r in S.read_sink(spark, sink, S.BRANCH_DAY_SCHEMA).collect()}
+    assert got["2020-01-01"] == (2, 3.0)
+    assert got["2020-01-02"] == (1, 4.0)
+    assert got["2020-01-10"] == (1, 8.0)
+    assert "2020-01-20" not in got
