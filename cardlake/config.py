@@ -29,6 +29,30 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, file_split_mb: int = 256) -> dict[str, str]:
+    """Settings for a large cluster, sized from its total executor cores.
+
+    Shuffles start with about three partitions per core and adaptive
+    execution coalesces them to the advisory size, so small stages do not
+    pay for thousands of empty tasks while 100 TB stages still get tasks
+    that fit in executor memory.  Skewed partitions over the threshold are
+    split; broadcasts stay small.
+    """
+    conf = dict(RECOMMENDED_CONF)
+    conf.pop("spark.ui.enabled", None)
+    conf.update({
+        "spark.sql.shuffle.partitions": str(max(200, 3 * int(total_cores))),
+        "spark.sql.files.maxPartitionBytes": f"{file_split_mb}m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{file_split_mb}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{2 * file_split_mb}m",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    })
+    return conf
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "cardlake", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
