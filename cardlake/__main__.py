@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result.
 
-    spark-submit -m cardlake billing_run /data/landed /data/out/billing_run
+    spark-submit --py-files cardlake.zip cardlake/__main__.py billing_run /data/landed /data/out/billing_run
     python -m cardlake --list
 
 The session comes from ``spark-submit`` (or a local one when run with
