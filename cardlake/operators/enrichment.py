@@ -2,12 +2,14 @@
 
 The branch dimension is small and fixed, so it is broadcast once its row
 count is checked; the customer dimension grows with the business and is
-joined with a sort-merge join that adaptive execution splits when one SSN
-(a corporate card holder) dominates the transactions.
+joined with a sort-merge join in which SSNs carrying a large share of the
+transactions (a corporate card holder) are salted over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from cardlake.operators.keys import (
     current_branches,
     current_customers,
 )
+from cardlake.operators.skew import heavy_keys, skew_join
 from cardlake.schemas import CLEAN_CUSTOMER_COLUMNS
 
 # Largest dimension, in rows, that is ever broadcast to every executor.
@@ -37,15 +40,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if seen <= max_rows else df
 
 
-def enriched_transactions(txns: DataFrame, branches: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every transaction row with its current branch and current customer attributes."""
+def enriched_transactions(txns: DataFrame, branches: DataFrame, customers: DataFrame,
+                          hot_ssns: Sequence[str] | None = None) -> DataFrame:
+    """Every transaction row with its current branch and current customer attributes.
+
+    The branch dimension is broadcast after a size check; the customer join
+    salts SSNs that carry a large share of the transactions.
+    """
     cb = current_branches(branches).select(
         F.col("BRANCH_CODE").alias("_bc"), "BRANCH_STATE", "BRANCH_CITY")
     cc = current_customers(customers).select(
         F.col("SSN").alias("_ssn"), "CUST_STATE", "CUST_ZIP", "LAST_NAME")
     cb = broadcast_if_small(cb)
-    joined = (txns.join(cb, txns["BRANCH_CODE"] == cb["_bc"], "left")
-              .join(cc, txns["CUST_SSN"] == cc["_ssn"], "left"))
+    hot = heavy_keys(txns, "CUST_SSN") if hot_ssns is None else list(hot_ssns)
+    with_branch = txns.join(cb, txns["BRANCH_CODE"] == cb["_bc"], "left")
+    joined = skew_join(with_branch, cc, "CUST_SSN", "_ssn", "left", hot,
+                       salt_columns=["TRANSACTION_ID", "RECEIVED_AT", "TRANSACTION_VALUE"])
     return joined.select("TRANSACTION_ID", "CUST_SSN", "BRANCH_CODE", "TXN_DATE", "TRANSACTION_VALUE",
                          "BRANCH_STATE", "BRANCH_CITY", "CUST_STATE", "CUST_ZIP", "LAST_NAME")
 
@@ -57,23 +67,27 @@ def version_intervals(customers: DataFrame) -> DataFrame:
     return versions.withColumn("_valid_to", F.lead("LAST_UPDATED").over(w))
 
 
-def txn_customer_asof(txns: DataFrame, customers: DataFrame) -> DataFrame:
+def txn_customer_asof(txns: DataFrame, customers: DataFrame,
+                      hot_ssns: Sequence[str] | None = None) -> DataFrame:
     """Each transaction joined to the customer version in effect on its day.
 
     An as-of join expressed as an equi-join on SSN plus an interval test:
     each customer version carries the start of the next one, so exactly one
-    version (or none) covers the end of the transaction day.
+    version (or none) covers the end of the transaction day.  Hot SSNs are
+    salted so their transactions spread over many tasks.
     """
     t = (txns.filter(F.col("CUST_SSN").isNotNull() & F.col("TXN_DATE").isNotNull())
-         .select("TRANSACTION_ID", "CUST_SSN", "TXN_DATE")
+         .select("TRANSACTION_ID", "CUST_SSN", "TXN_DATE", "RECEIVED_AT")
          .withColumn("_day_end", day_end_instant("TXN_DATE")))
     v = version_intervals(customers).select(
         F.col("SSN").alias("_ssn"), "CUST_STATE", "CUST_ZIP",
         F.col("LAST_UPDATED").alias("version_updated"), "_valid_to")
-    cond = ((t["CUST_SSN"] == v["_ssn"]) & (v["version_updated"] < t["_day_end"])
-            & (v["_valid_to"].isNull() | (v["_valid_to"] >= t["_day_end"])))
-    return t.join(v, cond, "left").select("TRANSACTION_ID", "CUST_SSN", "TXN_DATE",
-                                           "CUST_STATE", "CUST_ZIP", "version_updated")
+    within = ((F.col("version_updated") < F.col("_day_end"))
+              & (F.col("_valid_to").isNull() | (F.col("_valid_to") >= F.col("_day_end"))))
+    hot = heavy_keys(t, "CUST_SSN") if hot_ssns is None else list(hot_ssns)
+    joined = skew_join(t, v, "CUST_SSN", "_ssn", "left", hot, extra=within,
+                       salt_columns=["TRANSACTION_ID", "RECEIVED_AT", "TXN_DATE"])
+    return joined.select("TRANSACTION_ID", "CUST_SSN", "TXN_DATE", "CUST_STATE", "CUST_ZIP", "version_updated")
 
 
 def out_of_state_spend(enriched: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from cardlake.operators.cleaning import (
     CLEANED_CUSTOMERS_SQL,
     CLEANED_TRANSACTIONS_SQL,
 )
+from cardlake.operators.enrichment import broadcast_if_small
+from cardlake.operators.skew import heavy_keys, skew_join
 from cardlake.schemas import FEED_TXN_COLUMNS, TRANSACTION_TYPES
 
 _FORMATTED_PHONE = r"\A\([0-9]{3}\)[0-9]{3}-[0-9]{4}\z"
@@ -62,13 +64,15 @@ def quarantine_bad_transactions(txns: DataFrame) -> DataFrame:
 
 def orphan_transactions(txns: DataFrame, branch_feed: DataFrame, customer_feed: DataFrame) -> DataFrame:
     """One row per (transaction row, missing or unknown branch/customer key)."""
-    codes = (branch_feed.select(F.col("BRANCH_CODE").alias("_code")).filter(F.col("_code").isNotNull())
-             .distinct().withColumn("_known_branch", F.lit(True)))
+    codes = broadcast_if_small(
+        branch_feed.select(F.col("BRANCH_CODE").alias("_code")).filter(F.col("_code").isNotNull())
+        .distinct().withColumn("_known_branch", F.lit(True)))
     ssns = (customer_feed.select(F.col("SSN").alias("_ssn")).filter(F.col("_ssn").isNotNull())
             .distinct().withColumn("_known_customer", F.lit(True)))
-    t = txns.select("TRANSACTION_ID", "BRANCH_CODE", "CUST_SSN")
-    flagged = (t.join(codes, t["BRANCH_CODE"] == codes["_code"], "left")
-               .join(ssns, t["CUST_SSN"] == ssns["_ssn"], "left"))
+    t = txns.select("TRANSACTION_ID", "BRANCH_CODE", "CUST_SSN", "RECEIVED_AT")
+    flagged = skew_join(t.join(codes, t["BRANCH_CODE"] == codes["_code"], "left"), ssns,
+                        "CUST_SSN", "_ssn", "left", heavy_keys(t, "CUST_SSN"),
+                        salt_columns=["TRANSACTION_ID", "RECEIVED_AT"])
     reasons = F.array_compact(F.array(
         F.when(F.col("BRANCH_CODE").isNull(), F.lit("missing_branch")),
         F.when(F.col("BRANCH_CODE").isNotNull() & F.col("_known_branch").isNull(), F.lit("unknown_branch")),
@@ -80,18 +84,26 @@ def orphan_transactions(txns: DataFrame, branch_feed: DataFrame, customer_feed:
 
 
 def card_owner_mismatch(txn_feed: DataFrame, customer_feed: DataFrame) -> DataFrame:
-    """Rows whose card is not held by the (known) customer named on them."""
-    t = txn_feed.filter(F.col("CUST_CC_NO").isNotNull() & F.col("CUST_SSN").isNotNull())
+    """Rows whose card is not held by the (known) customer named on them.
+
+    All three joins salt SSNs or cards that carry a large share of the rows.
+    """
+    t = txn_feed.filter(F.col("CUST_CC_NO").isNotNull() & F.col("CUST_SSN").isNotNull()) \
+        .select("TRANSACTION_ID", "CUST_SSN", "CUST_CC_NO", "RECEIVED_AT")
+    salt_cols = ["TRANSACTION_ID", "RECEIVED_AT"]
+    hot_ssns = heavy_keys(t, "CUST_SSN")
     known = customer_feed.select(F.col("SSN").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    t = t.join(known, t["CUST_SSN"] == known["_k"], "left_semi")
+    t = skew_join(t, known, "CUST_SSN", "_k", "left_semi", hot_ssns, salt_columns=salt_cols)
     held = (customer_feed.select(F.col("SSN").alias("_s"), F.col("CREDIT_CARD_NO").alias("_c"))
             .filter(F.col("_s").isNotNull() & F.col("_c").isNotNull()).distinct())
-    mismatched = t.join(held, (t["CUST_SSN"] == held["_s"]) & (t["CUST_CC_NO"] == held["_c"]), "left_anti")
+    mismatched = skew_join(t, held, "CUST_SSN", "_s", "left_anti", hot_ssns,
+                           extra=F.col("CUST_CC_NO") == F.col("_c"), salt_columns=salt_cols)
     owners = (customer_feed.filter(F.col("CREDIT_CARD_NO").isNotNull())
               .groupBy(F.col("CREDIT_CARD_NO").alias("_card"))
               .agg(F.min("SSN").alias("owner_ssn")))
-    return (mismatched.join(owners, mismatched["CUST_CC_NO"] == owners["_card"], "left")
-            .select("TRANSACTION_ID", "CUST_SSN", "CUST_CC_NO", "owner_ssn"))
+    joined = skew_join(mismatched, owners, "CUST_CC_NO", "_card", "left",
+                       heavy_keys(mismatched, "CUST_CC_NO"), salt_columns=salt_cols)
+    return joined.select("TRANSACTION_ID", "CUST_SSN", "CUST_CC_NO", "owner_ssn")
 
 
 def _feed_checks(raw: DataFrame, key: str, zip_col: str, phone_col: str) -> DataFrame:

@@ -1,0 +1,111 @@
+"""Joins that stay balanced when one key carries a large share of the rows.
+
+Adaptive execution only splits skewed partitions when both join inputs are
+plain shuffles; a dimension that is itself an aggregate (current customers,
+card statistics) feeds the join from its aggregation shuffle, so the hot key
+of the fact side would still land in one task.  ``skew_join`` salts instead:
+
+1. ``heavy_keys`` finds the keys holding at least ``min_share`` of the fact
+   rows with a one-pass frequent-items count over a sample.  At most
+   ``1 / (min_share - error)`` keys can qualify, so the list is bounded.
+2. Fact rows of a hot key get a salt from a hash of their own columns
+   (deterministic, so task retries reproduce it); all other rows get salt 0.
+3. Dimension rows of a hot key are replicated once per salt value (a bounded
+   number of extra rows); the join runs on (key, salt).
+
+The hot key's rows are then spread over ``salts`` shuffle partitions.  The
+result is the same as the plain join for every join type used here (inner,
+left outer, left semi, left anti), whatever keys are detected.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_SALTS = 32
+
+# Session setting: fact sides estimated smaller than this many bytes skip
+# hot-key detection (no partition can be badly skewed); 0 always detects.
+DETECT_ABOVE_BYTES_CONF = "cardlake.skew.detectAboveBytes"
+DEFAULT_DETECT_ABOVE_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and projections)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+
+
+def _detect_threshold(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(DETECT_ABOVE_BYTES_CONF, str(DEFAULT_DETECT_ABOVE_BYTES))
+    return int(value)
+
+
+def _frequent(error: float):
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: pd.Series | None = None
+        rows = 0
+        for batch in batches:
+            values = batch["_key"].astype(str)
+            rows += len(values)
+            vc = values.value_counts()
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        keep = counts[counts > error * rows] if counts is not None and rows else pd.Series(dtype="int64")
+        out = pd.DataFrame({"_key": keep.index.astype(object), "_n": keep.to_numpy(dtype="int64"),
+                            "_rows": 0})
+        marker = pd.DataFrame({"_key": [None], "_n": [0], "_rows": [rows]})
+        yield pd.concat([out, marker], ignore_index=True).astype({"_n": "int64", "_rows": "int64"})
+    return per_partition
+
+
+def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01, error: float = 0.002,
+               sample_fraction: float = 0.05, seed: int = 23) -> list[str]:
+    """Keys (as text) holding about ``min_share`` or more of the non-NULL rows.
+
+    Each partition keeps only keys above ``error`` of its rows, so the
+    merged list is small; the result is collected to the driver, which is
+    safe because at most ``1 / (min_share - error)`` keys can pass.  Inputs
+    estimated below the session's detection threshold return no keys
+    without running anything.
+    """
+    threshold = _detect_threshold(df)
+    if threshold > 0 and estimated_bytes(df) < threshold:
+        return []
+    keys = df.select(F.col(key).cast("string").alias("_key")).filter(F.col("_key").isNotNull())
+    if sample_fraction < 1.0:
+        keys = keys.sample(fraction=sample_fraction, seed=seed)
+    partial = keys.mapInPandas(_frequent(error), "_key string, _n long, _rows long")
+    merged = partial.groupBy("_key").agg(F.sum("_n").alias("n"), F.sum("_rows").alias("rows")).collect()
+    total = sum(r.rows for r in merged if r._key is None)
+    if not total:
+        return []
+    return sorted(r._key for r in merged if r._key is not None and r.n >= (min_share - error) * total)
+
+
+def _is_hot(col: Column, hot: Sequence[str]) -> Column:
+    return F.coalesce(col.cast("string").isin(*hot), F.lit(False))
+
+
+def skew_join(big: DataFrame, dim: DataFrame, big_key: str, dim_key: str, how: str,
+              hot: Sequence[str], extra: Column | None = None, salts: int = DEFAULT_SALTS,
+              salt_columns: Sequence[str] | None = None) -> DataFrame:
+    """``big`` joined to ``dim`` on ``big_key == dim_key`` (and ``extra``), hot keys salted.
+
+    ``dim`` columns must not clash with ``big`` columns.  ``extra`` may refer
+    to columns of both sides by name.
+    """
+    cond = F.col(big_key) == F.col(dim_key)
+    if extra is not None:
+        cond = cond & extra
+    if not hot:
+        return big.join(dim, cond, how)
+    cols = list(salt_columns or big.columns)
+    salt = F.when(_is_hot(F.col(big_key), hot), F.pmod(F.xxhash64(*cols), F.lit(salts))).otherwise(F.lit(0))
+    salted_big = big.withColumn("_salt_b", salt.cast("int"))
+    fan = F.when(_is_hot(F.col(dim_key), hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.withColumn("_salt_d", F.explode(fan))
+    joined = salted_big.join(salted_dim, cond & (F.col("_salt_b") == F.col("_salt_d")), how)
+    return joined.drop("_salt_b", "_salt_d")

@@ -23,6 +23,7 @@ from cardlake.operators.cleaning import (
     CLEANED_TRANSACTIONS_SQL,
     month_prefix_filter,
 )
+from cardlake.operators.skew import heavy_keys, skew_join
 from cardlake.schemas import FEED_TXN_COLUMNS
 
 
@@ -153,8 +154,8 @@ def statement_batch(requests: DataFrame, txns: DataFrame) -> DataFrame:
 
     SSN requests and card requests are two equi-joins (on ``CUST_SSN`` and
     ``CUST_CC_NO``) with the date range as a join condition; adaptive
-    execution broadcasts the request side when it is small at run time and
-    splits the partition of a hot card or SSN otherwise.
+    execution broadcasts the request side when it is small at run time, and
+    a card or SSN carrying a large share of the transactions is salted.
     """
     r = _requests_with_bounds(requests)
     valid = r.filter(F.col("_start").isNotNull() & F.col("_end").isNotNull()
@@ -166,10 +167,12 @@ def statement_batch(requests: DataFrame, txns: DataFrame) -> DataFrame:
                .select("request_id", F.col("lookup_key").alias("_card"), "_start", "_end"))
     dated = txns.filter(F.col("TXN_DATE").isNotNull())
     out_cols = ["request_id"] + FEED_TXN_COLUMNS
-    ssn_rows = dated.join(by_ssn, (dated["CUST_SSN"] == by_ssn["_ssn"])
-                          & dated["TXN_DATE"].between(by_ssn["_start"], by_ssn["_end"]))
-    card_rows = dated.join(by_card, (dated["CUST_CC_NO"] == by_card["_card"])
-                           & dated["TXN_DATE"].between(by_card["_start"], by_card["_end"]))
+    in_range = F.col("TXN_DATE").between(F.col("_start"), F.col("_end"))
+    salt_cols = ["TRANSACTION_ID", "RECEIVED_AT"]
+    ssn_rows = skew_join(dated, by_ssn, "CUST_SSN", "_ssn", "inner", heavy_keys(dated, "CUST_SSN"),
+                         extra=in_range, salt_columns=salt_cols)
+    card_rows = skew_join(dated, by_card, "CUST_CC_NO", "_card", "inner", heavy_keys(dated, "CUST_CC_NO"),
+                          extra=in_range, salt_columns=salt_cols)
     return ssn_rows.select(*out_cols).unionByName(card_rows.select(*out_cols))
 
 

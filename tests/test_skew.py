@@ -1,0 +1,53 @@
+"""Salted joins give the plain join's answer, with hot keys forced on."""
+
+from __future__ import annotations
+
+import pytest
+from compare import diff, duck, rows_of_duck, rows_of_spark
+from pyspark.sql import functions as F
+
+from cardlake.operators import enrichment, quality, transactions
+from cardlake.operators.analytics import UNUSUAL_TRANSACTIONS_SQL
+from cardlake.operators.skew import DETECT_ABOVE_BYTES_CONF, heavy_keys, skew_join
+from cardlake.plans import jobs
+
+
+@pytest.fixture()
+def always_detect(spark):
+    spark.conf.set(DETECT_ABOVE_BYTES_CONF, "0")
+    yield
+    spark.conf.unset(DETECT_ABOVE_BYTES_CONF)
+
+
+def test_hot_keys_found(spark, medium_dir, always_detect):
+    from cardlake.plans.feedset import FeedSet
+    txns = FeedSet(spark, medium_dir).transactions
+    counts = txns.groupBy("CUST_SSN").count().collect()
+    total = sum(r["count"] for r in counts if r.CUST_SSN is not None)
+    expected = {str(r.CUST_SSN) for r in counts if r.CUST_SSN is not None and r["count"] >= 0.02 * total}
+    found = set(heavy_keys(txns, "CUST_SSN", sample_fraction=1.0))
+    assert expected and expected <= found
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("enriched_transactions", enrichment.ENRICHED_TRANSACTIONS_SQL),
+    ("txn_customer_asof", enrichment.TXN_CUSTOMER_ASOF_SQL),
+    ("card_owner_mismatch", quality.CARD_OWNER_MISMATCH_SQL),
+    ("orphan_transactions", quality.ORPHAN_TRANSACTIONS_SQL),
+    ("statement_batch", transactions.STATEMENT_BATCH_SQL),
+    ("unusual_transactions", UNUSUAL_TRANSACTIONS_SQL),
+])
+def test_salted_jobs_match_reference(spark, medium_dir, always_detect, name, sql):
+    s_cols, s_rows = rows_of_spark(getattr(jobs, f"{name}_job")(spark, medium_dir))
+    d_cols, d_rows = rows_of_duck(duck(medium_dir), sql)
+    assert s_cols == d_cols and diff(s_rows, d_rows) == []
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_skew_join_equals_plain_join(spark, how):
+    big = spark.range(0, 3000).select((F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 50)).alias("k"),
+                                      F.col("id").alias("v"))
+    dim = spark.createDataFrame([(7, "seven"), (7, "again"), (1, "one"), (99, "none")], "dk long, label string")
+    plain = big.join(dim, F.col("k") == F.col("dk"), how)
+    salted = skew_join(big, dim, "k", "dk", how, ["7"], salts=8)
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
