@@ -8,7 +8,6 @@ private folder is only created when the session has none (local runs, tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -109,15 +108,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def makedirs_local(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def reliable_checkpoint(df):
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 
