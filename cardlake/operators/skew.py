@@ -62,8 +62,11 @@ def _frequent(error: float):
     return per_partition
 
 
+SAMPLE_TARGET_BYTES = 2 * 1024 ** 3
+
+
 def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01, error: float = 0.002,
-               sample_fraction: float = 0.05, seed: int = 23) -> list[str]:
+               sample_fraction: float | None = None, seed: int = 23) -> list[str]:
     """Keys (as text) holding about ``min_share`` or more of the non-NULL rows.
 
     Each partition keeps only keys above ``error`` of its rows, so the
@@ -73,8 +76,13 @@ def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01, error: float =
     without running anything.
     """
     threshold = _detect_threshold(df)
-    if threshold > 0 and estimated_bytes(df) < threshold:
+    size = estimated_bytes(df)
+    if threshold > 0 and size < threshold:
         return []
+    if sample_fraction is None:
+        # About 2 GB of input is plenty to see a key holding 1% of the rows,
+        # so the sampled volume stays flat however large the table grows.
+        sample_fraction = min(1.0, SAMPLE_TARGET_BYTES / max(size, 1))
     keys = df.select(F.col(key).cast("string").alias("_key")).filter(F.col("_key").isNotNull())
     if sample_fraction < 1.0:
         keys = keys.sample(fraction=sample_fraction, seed=seed)
