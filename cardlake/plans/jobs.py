@@ -314,12 +314,10 @@ def card_owner_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_data_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the feed report and store it beside the loaded tables."""
-    f = FeedSet(spark, data_dir)
-    report = quality.master_data_quality(f.raw("branch_feed"), f.raw("customer_feed"))
-    target = work_path(spark, "master-data-quality")
-    report.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    """Load the warehouse and store the feed report beside its tables."""
+    target = work_path(spark, "warehouse")
+    warehouse.load_warehouse(spark, data_dir, target).collect()
+    return warehouse.write_quality_report(spark, data_dir, target)
 
 
 # -------------------------------------------------------------- loans
