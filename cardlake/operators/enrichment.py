@@ -23,7 +23,7 @@ from cardlake.operators.keys import (
     current_branches,
     current_customers,
 )
-from cardlake.operators.skew import heavy_keys, skew_join
+from cardlake.operators.skew import POSITION, heavy_keys, skew_join, with_row_position
 from cardlake.schemas import CLEAN_CUSTOMER_COLUMNS
 
 # Largest dimension, in rows, that is ever broadcast to every executor.
@@ -53,9 +53,9 @@ def enriched_transactions(txns: DataFrame, branches: DataFrame, customers: DataF
         F.col("SSN").alias("_ssn"), "CUST_STATE", "CUST_ZIP", "LAST_NAME")
     cb = broadcast_if_small(cb)
     hot = heavy_keys(txns, "CUST_SSN") if hot_ssns is None else list(hot_ssns)
-    with_branch = txns.join(cb, txns["BRANCH_CODE"] == cb["_bc"], "left")
-    joined = skew_join(with_branch, cc, "CUST_SSN", "_ssn", "left", hot,
-                       salt_columns=["TRANSACTION_ID", "RECEIVED_AT", "TRANSACTION_VALUE"])
+    fact = with_row_position(txns)
+    with_branch = fact.join(cb, fact["BRANCH_CODE"] == cb["_bc"], "left")
+    joined = skew_join(with_branch, cc, "CUST_SSN", "_ssn", "left", hot, salt_columns=[POSITION])
     return joined.select("TRANSACTION_ID", "CUST_SSN", "BRANCH_CODE", "TXN_DATE", "TRANSACTION_VALUE",
                          "BRANCH_STATE", "BRANCH_CITY", "CUST_STATE", "CUST_ZIP", "LAST_NAME")
 
@@ -77,16 +77,16 @@ def txn_customer_asof(txns: DataFrame, customers: DataFrame,
     salted so their transactions spread over many tasks.
     """
     t = (txns.filter(F.col("CUST_SSN").isNotNull() & F.col("TXN_DATE").isNotNull())
-         .select("TRANSACTION_ID", "CUST_SSN", "TXN_DATE", "RECEIVED_AT")
+         .select("TRANSACTION_ID", "CUST_SSN", "TXN_DATE")
          .withColumn("_day_end", day_end_instant("TXN_DATE")))
+    t = with_row_position(t)
     v = version_intervals(customers).select(
         F.col("SSN").alias("_ssn"), "CUST_STATE", "CUST_ZIP",
         F.col("LAST_UPDATED").alias("version_updated"), "_valid_to")
     within = ((F.col("version_updated") < F.col("_day_end"))
               & (F.col("_valid_to").isNull() | (F.col("_valid_to") >= F.col("_day_end"))))
     hot = heavy_keys(t, "CUST_SSN") if hot_ssns is None else list(hot_ssns)
-    joined = skew_join(t, v, "CUST_SSN", "_ssn", "left", hot, extra=within,
-                       salt_columns=["TRANSACTION_ID", "RECEIVED_AT", "TXN_DATE"])
+    joined = skew_join(t, v, "CUST_SSN", "_ssn", "left", hot, extra=within, salt_columns=[POSITION])
     return joined.select("TRANSACTION_ID", "CUST_SSN", "TXN_DATE", "CUST_STATE", "CUST_ZIP", "version_updated")
 
 

@@ -12,7 +12,7 @@ from cardlake.operators.cleaning import (
     CLEANED_TRANSACTIONS_SQL,
 )
 from cardlake.operators.enrichment import broadcast_if_small
-from cardlake.operators.skew import heavy_keys, skew_join
+from cardlake.operators.skew import POSITION, heavy_keys, skew_join, with_row_position
 from cardlake.schemas import FEED_TXN_COLUMNS, TRANSACTION_TYPES
 
 _FORMATTED_PHONE = r"\A\([0-9]{3}\)[0-9]{3}-[0-9]{4}\z"
@@ -69,10 +69,9 @@ def orphan_transactions(txns: DataFrame, branch_feed: DataFrame, customer_feed:
         .distinct().withColumn("_known_branch", F.lit(True)))
     ssns = (customer_feed.select(F.col("SSN").alias("_ssn")).filter(F.col("_ssn").isNotNull())
             .distinct().withColumn("_known_customer", F.lit(True)))
-    t = txns.select("TRANSACTION_ID", "BRANCH_CODE", "CUST_SSN", "RECEIVED_AT")
+    t = with_row_position(txns.select("TRANSACTION_ID", "BRANCH_CODE", "CUST_SSN"))
     flagged = skew_join(t.join(codes, t["BRANCH_CODE"] == codes["_code"], "left"), ssns,
-                        "CUST_SSN", "_ssn", "left", heavy_keys(t, "CUST_SSN"),
-                        salt_columns=["TRANSACTION_ID", "RECEIVED_AT"])
+                        "CUST_SSN", "_ssn", "left", heavy_keys(t, "CUST_SSN"), salt_columns=[POSITION])
     reasons = F.array_compact(F.array(
         F.when(F.col("BRANCH_CODE").isNull(), F.lit("missing_branch")),
         F.when(F.col("BRANCH_CODE").isNotNull() & F.col("_known_branch").isNull(), F.lit("unknown_branch")),
@@ -88,9 +87,9 @@ def card_owner_mismatch(txn_feed: DataFrame, customer_feed: DataFrame) -> DataFr
 
     All three joins salt SSNs or cards that carry a large share of the rows.
     """
-    t = txn_feed.filter(F.col("CUST_CC_NO").isNotNull() & F.col("CUST_SSN").isNotNull()) \
-        .select("TRANSACTION_ID", "CUST_SSN", "CUST_CC_NO", "RECEIVED_AT")
-    salt_cols = ["TRANSACTION_ID", "RECEIVED_AT"]
+    t = with_row_position(txn_feed.filter(F.col("CUST_CC_NO").isNotNull() & F.col("CUST_SSN").isNotNull())
+                          .select("TRANSACTION_ID", "CUST_SSN", "CUST_CC_NO"))
+    salt_cols = [POSITION]
     hot_ssns = heavy_keys(t, "CUST_SSN")
     known = customer_feed.select(F.col("SSN").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
     t = skew_join(t, known, "CUST_SSN", "_k", "left_semi", hot_ssns, salt_columns=salt_cols)

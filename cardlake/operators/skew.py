@@ -8,8 +8,9 @@ of the fact side would still land in one task.  ``skew_join`` salts instead:
 1. ``heavy_keys`` finds the keys holding at least ``min_share`` of the fact
    rows with a one-pass frequent-items count over a sample.  At most
    ``1 / (min_share - error)`` keys can qualify, so the list is bounded.
-2. Fact rows of a hot key get a salt from a hash of their own columns
-   (deterministic, so task retries reproduce it); all other rows get salt 0.
+2. Fact rows of a hot key get a salt from a hash of their scan position
+   (``with_row_position``: deterministic, so task retries reproduce it, and
+   different for identical copies); all other rows get salt 0.
 3. Dimension rows of a hot key are replicated once per salt value (a bounded
    number of extra rows); the join runs on (key, salt).
 
@@ -94,6 +95,19 @@ def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01, error: float =
     return sorted(r._key for r in merged if r._key is not None and r.n >= (min_share - error) * total)
 
 
+POSITION = "_pos"
+
+
+def with_row_position(df: DataFrame) -> DataFrame:
+    """Tag rows with a position taken in the scan stage, before any shuffle.
+
+    The id is derived from the input split and the row's place in it, so a
+    task retry reproduces it; carried as data, it stays the same through later
+    shuffles.  Salting on it spreads even identical copies of one row.
+    """
+    return df.withColumn(POSITION, F.monotonically_increasing_id())
+
+
 def _is_hot(col: Column, hot: Sequence[str]) -> Column:
     return F.coalesce(col.cast("string").isin(*hot), F.lit(False))
 

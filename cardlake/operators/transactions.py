@@ -23,7 +23,7 @@ from cardlake.operators.cleaning import (
     CLEANED_TRANSACTIONS_SQL,
     month_prefix_filter,
 )
-from cardlake.operators.skew import heavy_keys, skew_join
+from cardlake.operators.skew import POSITION, heavy_keys, skew_join, with_row_position
 from cardlake.schemas import FEED_TXN_COLUMNS
 
 
@@ -165,10 +165,10 @@ def statement_batch(requests: DataFrame, txns: DataFrame) -> DataFrame:
                       "_start", "_end"))
     by_card = (valid.filter(F.col("lookup_kind") == "card")
                .select("request_id", F.col("lookup_key").alias("_card"), "_start", "_end"))
-    dated = txns.filter(F.col("TXN_DATE").isNotNull())
+    dated = with_row_position(txns.filter(F.col("TXN_DATE").isNotNull()))
     out_cols = ["request_id"] + FEED_TXN_COLUMNS
     in_range = F.col("TXN_DATE").between(F.col("_start"), F.col("_end"))
-    salt_cols = ["TRANSACTION_ID", "RECEIVED_AT"]
+    salt_cols = [POSITION]
     ssn_rows = skew_join(dated, by_ssn, "CUST_SSN", "_ssn", "inner", heavy_keys(dated, "CUST_SSN"),
                          extra=in_range, salt_columns=salt_cols)
     card_rows = skew_join(dated, by_card, "CUST_CC_NO", "_card", "inner", heavy_keys(dated, "CUST_CC_NO"),

@@ -51,3 +51,16 @@ def test_skew_join_equals_plain_join(spark, how):
     plain = big.join(dim, F.col("k") == F.col("dk"), how)
     salted = skew_join(big, dim, "k", "dk", how, ["7"], salts=8)
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_identical_copies_spread_over_salts(spark):
+    from cardlake.operators.skew import POSITION, with_row_position
+    copies = spark.range(0, 1000).select(F.lit(7).alias("k"), F.lit(1).alias("v"))
+    others = spark.range(0, 2000).select((F.col("id") % 50).alias("k"), F.col("id").alias("v"))
+    big = with_row_position(copies.unionByName(others).repartition(4))
+    dim = spark.createDataFrame([(7, "seven"), (3, "three")], "dk long, label string")
+    salted = skew_join(big, dim, "k", "dk", "left", ["7"], salts=8, salt_columns=[POSITION])
+    plain = big.join(dim, F.col("k") == F.col("dk"), "left")
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+    spread = big.filter("k = 7").select(F.pmod(F.xxhash64(POSITION), F.lit(8)).alias("s")).distinct().count()
+    assert spread == 8
