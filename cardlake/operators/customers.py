@@ -10,6 +10,7 @@ from pyspark.sql import Window
 
 from cardlake.operators.cleaning import CLEANED_CUSTOMERS_SQL
 from cardlake.operators.keys import first_per_key
+from cardlake.operators.skew import POSITION, heavy_keys, skew_join, with_row_position
 from cardlake.schemas import CLEAN_CUSTOMER_COLUMNS
 
 
@@ -29,9 +30,11 @@ def apply_email_changes(customers: DataFrame, winners: DataFrame) -> DataFrame:
     """Set ``CUST_EMAIL`` on every row of an SSN that has a winning change.
 
     ``winners`` holds ``(_ssn, _email)``; a NULL email clears the field.  Row
-    count and ``LAST_UPDATED`` are kept; unknown SSNs change nothing.
+    count and ``LAST_UPDATED`` are kept; unknown SSNs change nothing.  An SSN
+    holding a large share of the customer rows is salted in the join.
     """
-    joined = customers.join(winners, customers["SSN"] == winners["_ssn"], "left")
+    rows = with_row_position(customers)
+    joined = skew_join(rows, winners, "SSN", "_ssn", "left", heavy_keys(rows, "SSN"), salt_columns=[POSITION])
     email = F.when(F.col("_ssn").isNotNull(), F.col("_email")).otherwise(F.col("CUST_EMAIL"))
     return joined.select(*[email.alias(c) if c == "CUST_EMAIL" else F.col(c)
                            for c in CLEAN_CUSTOMER_COLUMNS])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardlake.operators import enrichment, quality, transactions
 from cardlake.operators.analytics import UNUSUAL_TRANSACTIONS_SQL
+from cardlake.operators.customers import UPDATED_CUSTOMER_EMAILS_SQL
 from cardlake.operators.skew import DETECT_ABOVE_BYTES_CONF, heavy_keys, skew_join
 from cardlake.plans import jobs
 
@@ -36,6 +37,7 @@ def test_hot_keys_found(spark, medium_dir, always_detect):
     ("orphan_transactions", quality.ORPHAN_TRANSACTIONS_SQL),
     ("statement_batch", transactions.STATEMENT_BATCH_SQL),
     ("unusual_transactions", UNUSUAL_TRANSACTIONS_SQL),
+    ("update_customer_emails", UPDATED_CUSTOMER_EMAILS_SQL),
 ])
 def test_salted_jobs_match_reference(spark, medium_dir, always_detect, name, sql):
     s_cols, s_rows = rows_of_spark(getattr(jobs, f"{name}_job")(spark, medium_dir))
