@@ -314,10 +314,11 @@ def card_owner_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_data_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse and store the feed report beside its tables."""
-    target = work_path(spark, "warehouse")
-    warehouse.load_warehouse(spark, data_dir, target).collect()
-    return warehouse.write_quality_report(spark, data_dir, target)
+    """Build the feed validation report and store it in the warehouse folder.
+
+    The load job stores the same report beside the tables it writes.
+    """
+    return warehouse.write_quality_report(spark, data_dir, work_path(spark, "warehouse"))
 
 
 # -------------------------------------------------------------- loans
