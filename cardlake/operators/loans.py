@@ -149,24 +149,28 @@ def append_loans(spark: SparkSession, batch: DataFrame, table_path: str,
     return spark.read.schema(LOAN_TABLE).parquet(table_path)
 
 
+# Reasons that keep an application out of the table (a stored ID is only skipped).
+BLOCKING_REASONS = ("null_key", "too_long", "conflict")
+
+
 def loadable_applications(applications: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split applications into new loadable rows and quarantined (ID, reason) rows.
 
     An ID loads when it is not stored, all its rows agree and no value is
     too long.  Stored IDs are skipped silently; every other rejected ID is
-    quarantined with all its reasons.
+    quarantined with all its reasons (a window over at most four reason rows
+    per ID).
     """
     report = validate_loans(applications, store)
-    blocking = (report.filter(F.col("reason").isin("null_key", "too_long", "conflict"))
-                .select(F.col("Application_ID").alias("_bad")).distinct())
+    blocking = F.col("reason").isin(*BLOCKING_REASONS)
+    per_id = Window.partitionBy("Application_ID")
+    quarantined = (report.withColumn("_blocked", F.max(blocking.cast("int")).over(per_id))
+                   .filter(F.col("_blocked") == 1).drop("_blocked"))
+    blocked_ids = report.filter(blocking).select(F.col("Application_ID").alias("_bad")).distinct()
     stored = store.select(F.col("Application_ID").alias("_sid"))
     rows = applications.filter(F.col("Application_ID").isNotNull()).select(*LOAN_FIELDS).distinct()
-    rows = (rows.join(blocking, rows["Application_ID"] == blocking["_bad"], "left_anti")
+    rows = (rows.join(blocked_ids, rows["Application_ID"] == blocked_ids["_bad"], "left_anti")
             .join(stored, rows["Application_ID"] == stored["_sid"], "left_anti"))
-    blocked_ids = report.filter(F.col("reason").isin("null_key", "too_long", "conflict")) \
-        .select("Application_ID").distinct()
-    quarantined = report.join(blocked_ids, report["Application_ID"].eqNullSafe(blocked_ids["Application_ID"]),
-                              "left_semi")
     return rows, quarantined
 
 
