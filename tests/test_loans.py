@@ -112,3 +112,10 @@ def test_ingest_twice_adds_nothing(spark, odd_dir):
     second = ingest_loans(spark, f.raw("loan_responses"), path, reports)
     assert second.count() == n
     assert n == first.select("Application_ID").distinct().count()
+    quarantine = spark.read.parquet(f"{reports}/quarantine")
+    assert quarantine.filter(~F.col("reason").isin("null_key", "too_long", "conflict", "stored")).count() == 0
+    stored_before = f.raw("loan_store").select("Application_ID")
+    loaded = first.select("Application_ID").subtract(stored_before)
+    assert loaded.join(quarantine, "Application_ID").count() == 0
+    statuses = spark.read.parquet(f"{reports}/endpoint_status")
+    assert statuses.count() == 2 * f.raw("loan_responses").count()
