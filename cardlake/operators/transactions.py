@@ -165,7 +165,15 @@ def statement_batch(requests: DataFrame, txns: DataFrame) -> DataFrame:
                       "_start", "_end"))
     by_card = (valid.filter(F.col("lookup_kind") == "card")
                .select("request_id", F.col("lookup_key").alias("_card"), "_start", "_end"))
-    dated = with_row_position(txns.filter(F.col("TXN_DATE").isNotNull()))
+    # The overall date span of the valid requests (one row from the request
+    # table) becomes a TIMEID text range that the Parquet scans can push down.
+    span = valid.agg(F.min("_start").alias("lo"), F.max("_end").alias("hi")).first()
+    if span is None or span.lo is None:
+        return txns.filter(F.lit(False)).select(F.lit(None).cast("bigint").alias("request_id"),
+                                                *FEED_TXN_COLUMNS)
+    lo, hi = span.lo.strftime("%Y%m%d"), span.hi.strftime("%Y%m%d")
+    dated = with_row_position(txns.filter((F.col("TIMEID") >= lo) & (F.col("TIMEID") <= hi)
+                                          & F.col("TXN_DATE").isNotNull()))
     out_cols = ["request_id"] + FEED_TXN_COLUMNS
     in_range = F.col("TXN_DATE").between(F.col("_start"), F.col("_end"))
     salt_cols = [POSITION]

@@ -118,3 +118,13 @@ def test_between_rejects_bad_arguments(spark, odd_dir):
     with pytest.raises(ValueError):
         transactions.transactions_between(txns, "20200230", "20200301", ssn=1)
     assert transactions.transactions_between(txns, "20200301", "20200101", ssn=1).count() == 0
+
+
+def test_statement_batch_with_only_rejected_requests(spark, odd_dir):
+    rows = [(1, "ssn", "100000001", "20200131", "20200101"), (2, "card", "4000000000000001", "", "20200101")]
+    requests = spark.createDataFrame(rows, "request_id long, lookup_kind string, lookup_key string, "
+                                           "start_date string, end_date string")
+    out = transactions.statement_batch(requests, FeedSet(spark, odd_dir).transactions)
+    assert out.count() == 0
+    assert out.columns == ["request_id", "CUST_CC_NO", "TIMEID", "CUST_SSN", "BRANCH_CODE",
+                           "TRANSACTION_TYPE", "TRANSACTION_VALUE", "TRANSACTION_ID"]
