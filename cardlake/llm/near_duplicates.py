@@ -2,8 +2,9 @@
 
 A document is the set of its distinct shingles.  Two sets can only reach the
 threshold if they share a shingle among their first few, the prefix, once all
-sets are sorted alike; shingles that a count-min sketch knows to be unique come
-first, so that a document with enough text of its own has nothing to compare.
+sets are sorted alike, from rare to frequent.  Count-min sketches give the
+order: a document with enough shingles of its own has nothing to compare, and a
+passage that many documents share rarely makes two of them candidates.
 Documents with the same prefix and size form one group.  Groups that share a
 prefix shingle are candidates; their members are then compared in blocks.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.config import stored
-from cardlake.llm.sketch import is_repeated, repeated_hashes
+from cardlake.llm.sketch import estimated_counts, hash_counts, is_repeated, repeated_hashes
 from cardlake.llm.text import mix, ngram_hashes, ngram_starts, slices, split_words
 from cardlake.operators.components import connected_components
 
@@ -28,7 +29,8 @@ SKETCH = {"rows": 1, "width_bits": 29}
 BLOCK = 1024
 COLUMNS_AT_ONCE = 4096
 
-SETS_SCHEMA = "doc_id long, n_shingles long, content long, prefix_group long, prefix array<long>, shingles binary"
+SETS_SCHEMA = "doc_id long, n_shingles long, content long, n_unique long, shingles binary"
+PREFIX_SCHEMA = "content long, doc_id long, prefix_group long, prefix array<long>"
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -56,29 +58,42 @@ def _prefix_length(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
+def _total(values: np.ndarray) -> int:
+    """One hash of a set."""
+    return int(mix(mix(values).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(values))).view(np.int64)[0])
+
+
 def _describe(bits: np.ndarray, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and content hash; its prefix and shingles only if it can have a partner."""
+    """Each document's set size and content hash, and its shared shingles if it can have a partner."""
     for batch in slices(batches, "text"):
         values, bounds = shingle_sets(batch.column("text"))
         repeated = is_repeated(bits, values, **SKETCH)
         rows = []
         for start, stop in zip(bounds[:-1], bounds[1:]):
             own, shared = values[start:stop], repeated[start:stop]
-            content = int(mix(mix(own).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(own))).view(np.int64)[0])
-            free = len(own) - int(shared.sum())
-            length = _prefix_length(len(own), percent) if len(own) else 0
-            if free >= length:
-                rows.append((len(own), content, None, None, None))
-                continue
-            prefix = own[shared][:length - free]
-            group = mix(np.concatenate([own[~shared], prefix])).sum(dtype=np.uint64, keepdims=True)
-            group = int(mix(group + np.uint64(len(own))).view(np.int64)[0])
-            rows.append((len(own), content, group, prefix.view(np.int64), own.tobytes()))
-        columns = list(zip(*rows))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
+            unique = len(own) - int(shared.sum())
+            possible = len(own) and unique < _prefix_length(len(own), percent)
+            rows.append((len(own), _total(own), unique, own[shared].tobytes() if possible else None))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-            ["doc_id", "n_shingles", "content", "prefix_group", "prefix", "shingles"])
+            [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
+            ["doc_id", "n_shingles", "content", "n_unique", "shingles"])
+
+
+def _prefixes(counts: np.ndarray, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each set, as many as its size asks for, and a hash of them and the size."""
+    for batch in batches:
+        rows = []
+        for size, unique, data in zip(*(batch.column(c).to_pylist() for c in ("n_shingles", "n_unique", "shingles"))):
+            own = np.frombuffer(data, np.uint64)
+            rare = own[np.argsort(estimated_counts(counts, own), kind="stable")]
+            prefix = rare[:_prefix_length(size, percent) - unique]
+            rows.append((_total(np.append(prefix, np.uint64(size))), prefix.view(np.int64)))
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("content"), batch.column("doc_id"),
+                 *(pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.list_(pa.int64()))))],
+                ["content", "doc_id", "prefix_group", "prefix"])
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -118,10 +133,11 @@ def _spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
 def _links(percent: int):
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         """Links within one block, or between the two blocks of a pair."""
+        block = block.drop_duplicates("content")
         low = block[block["side"] == block["low"]]
         high = block[block["side"] == block["high"]]
         sets = [[np.frombuffer(s, np.uint64) for s in part["shingles"]] for part in (low, high)]
-        size = [np.array([len(s) for s in part]) for part in sets]
+        size = [part["n_shingles"].to_numpy() for part in (low, high)]
         if not (size[0].size and size[1].size):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         both = overlaps(*sets)
@@ -159,28 +175,34 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     bits = repeated_hashes(docs.select("text"), shingles, **SKETCH)
     sets = stored(docs.mapInArrow(lambda batches: _describe(bits.value, percent, batches), SETS_SCHEMA), "near")
 
-    contents = (sets.filter("prefix is not null").groupBy("content")
-                .agg(F.first("prefix_group").alias("prefix_group"), F.first("prefix").alias("prefix"),
-                     F.first("shingles").alias("shingles")))
-    contents = stored(contents, "near")
+    possible = sets.filter("shingles is not null")
+
+    def shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for data in batch.column("shingles"):
+                yield np.frombuffer(data.as_buffer(), np.uint64)
+
+    counts = hash_counts(possible.select("shingles"), shared_shingles)
+    prefixes = possible.mapInArrow(lambda batches: _prefixes(counts.value, percent, batches), PREFIX_SCHEMA)
+    contents = stored(prefixes.groupBy("content").agg(F.min("doc_id").alias("holder"), F.first("prefix_group").alias("prefix_group"),
+                                                      F.first("prefix").alias("prefix")), "near")
     entries = contents.select(F.explode("prefix").alias("shingle"), "prefix_group").distinct()
     first = stored(entries.groupBy("shingle").agg(F.min("prefix_group").alias("a"), F.max("prefix_group").alias("_last"))
                    .filter(F.col("a") < F.col("_last")).select("shingle", "a"), "near")
     pairs = entries.join(first, "shingle").select("a", F.col("prefix_group").alias("b"))
-    candidates = connected_components(pairs)
+    candidates = stored(connected_components(pairs), "near")
 
-    placed = (contents.select("content", "prefix_group", "shingles")
-              .join(stored(candidates, "near"), F.col("prefix_group") == F.col("node"), "left")
-              .select("content", "shingles", F.coalesce("component", "prefix_group").alias("candidate")))
-    placed = stored(placed, "near")
+    placed = stored(contents.join(candidates, F.col("prefix_group") == F.col("node"), "left")
+                    .select("content", "holder", F.coalesce("component", "prefix_group").alias("candidate")), "near")
     blocks = placed.groupBy("candidate").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
     blocks = stored(blocks.select("candidate", F.ceil(F.col("_n") / BLOCK).cast("int").alias("blocks")), "near")
     sided = (placed.join(blocks, "candidate")
              .withColumn("side", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .select("candidate", "content", "shingles", "side", F.least("side", "other").alias("low"),
-                     F.greatest("side", "other").alias("high")))
-    links = connected_components(sided.groupBy("candidate", "low", "high").applyInPandas(_links(percent), "a long, b long"))
+             .select("candidate", "content", F.col("holder").alias("doc_id"), "side",
+                     F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
+    compared = possible.join(stored(sided, "near"), ["content", "doc_id"])
+    links = connected_components(compared.groupBy("candidate", "low", "high").applyInPandas(_links(percent), "a long, b long"))
 
     linked = stored(links.select(F.col("node").alias("_content"), "component"), "near")
     members = (sets.select("doc_id", "n_shingles", "content")

@@ -1,10 +1,10 @@
 """Removal of passages that occur more than once in the corpus.
 
-Every run of ``window`` words that also starts elsewhere is removed.  Instead
-of each window, the job first counts one short gram per group of neighbouring
-windows: the gram with the smallest hash inside the window, which equal windows
-share.  A merged count-min sketch of these grams tells which windows can be
-repeated; only those are grouped exactly.
+Every run of ``window`` words that also starts elsewhere is removed.  Two
+merged count-min sketches tell which windows can be repeated.  The first counts
+one short gram per group of neighbouring windows: the gram with the smallest
+hash inside the window, which equal windows share.  The second counts the
+windows whose gram is repeated.  Only what passes both is grouped exactly.
 """
 
 from __future__ import annotations
@@ -28,22 +28,28 @@ RUNS_SCHEMA = "doc_id long, _text long, start int, gram long, block long, window
 RESULT_SCHEMA = "doc_id long, n_words long, n_removed long, text string"
 
 
-class Runs(NamedTuple):
-    """Neighbouring windows that share their smallest gram: first window, count and the gram's hash."""
+class Windows(NamedTuple):
+    """Each window's first word, the place and hash of its smallest gram, and the hash of all its words."""
 
-    first: np.ndarray
-    count: np.ndarray
-    gram: np.ndarray
     starts: np.ndarray
-    windows: np.ndarray
+    places: np.ndarray
+    grams: np.ndarray
+    hashes: np.ndarray
 
+    def runs(self) -> np.ndarray:
+        """The first of each group of neighbouring windows that share their smallest gram."""
+        return np.flatnonzero((np.diff(self.places, prepend=-1) != 0) | (np.diff(self.starts, prepend=-2) != 1))
 
-def window_runs(words: Words, window: int) -> Runs:
-    """Group the windows of each text by the place of their smallest gram (the leftmost on ties)."""
+    def only(self, keep: np.ndarray) -> Windows:
+        return Windows(*(values[keep] for values in self))
+
+
+def find_windows(words: Words, window: int) -> Windows:
+    """All windows of every text; of equal smallest grams, the leftmost counts."""
     starts, _ = ngram_starts(words.bounds, window)
     if not len(starts):
-        none = np.zeros(0, np.int64)
-        return Runs(none, none, none.astype(np.uint64), starts, none.astype(np.uint64))
+        none = np.zeros(0, np.uint64)
+        return Windows(starts, starts, none, none)
     grams = ngram_hashes(words.hashes, GRAM)
     place = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
     span, width = window - GRAM + 1, 1
@@ -52,39 +58,37 @@ def window_runs(words: Words, window: int) -> Runs:
         width *= 2
     if span > width:
         place = np.minimum(place[:width - span], place[span - width:])
-    at = (place[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero((np.diff(at, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
-    return Runs(first, np.diff(first, append=len(starts)), grams[at[first]], starts,
-                ngram_hashes(words.hashes, window)[starts])
+    places = (place[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return Windows(starts, places, grams[places], ngram_hashes(words.hashes, window)[starts])
 
 
 def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def _repeated_runs(bits: np.ndarray, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs that can be repeated; the window hashes come with a block's first run in a slice only."""
+def _repeated_runs(grams: np.ndarray, hashes: np.ndarray, window: int,
+                   batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of windows that can be repeated; their hashes come with a block's first run in a slice only."""
     for batch in slices(batches, "text"):
         words = split_words(batch.column("text"))
-        runs = window_runs(words, window)
-        keep = np.flatnonzero(is_repeated(bits, runs.gram))
-        if not keep.size:
+        found = find_windows(words, window)
+        found = found.only(is_repeated(grams, found.grams))
+        found = found.only(is_repeated(hashes, found.hashes))
+        if not len(found.starts):
             continue
-        first, count, gram = runs.first[keep], runs.count[keep], runs.gram[keep]
-        ends = np.cumsum(count)
-        offset = np.arange(ends[-1]) - np.repeat(ends - count, count)
-        hashes = runs.windows[np.repeat(first, count) + offset]
-        block = mix(np.add.reduceat(mix(hashes + offset.astype(np.uint64)), ends - count) + count.astype(np.uint64))
-        row = np.searchsorted(words.bounds, runs.starts[first], "right") - 1
-        new = np.zeros(len(keep), bool)
-        new[np.unique(block ^ mix(gram), return_index=True)[1]] = True
-        lengths = np.where(new, count, 0)
-        windows = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
-                                           _signed(hashes[np.repeat(new, count)]), mask=pa.array(~new))
+        first = found.runs()
+        count = np.diff(first, append=len(found.starts))
+        offset = np.arange(len(found.starts)) - np.repeat(first, count)
+        block = mix(np.add.reduceat(mix(found.hashes + offset.astype(np.uint64)), first) + count.astype(np.uint64))
+        row = np.searchsorted(words.bounds, found.starts[first], "right") - 1
+        new = np.zeros(len(first), bool)
+        new[np.unique(block, return_index=True)[1]] = True
+        windows = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate([[0], np.where(new, count, 0)])), pa.int32()),
+                                           _signed(found.hashes[np.repeat(new, count)]), mask=pa.array(~new))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array(row)), batch.column("_text").take(pa.array(row)),
-             pa.array((runs.starts[first] - words.bounds[row]).astype(np.int32)),
-             _signed(gram), _signed(block), windows],
+             pa.array((found.starts[first] - words.bounds[row]).astype(np.int32)),
+             _signed(found.grams[first]), _signed(block), windows],
             ["doc_id", "_text", "start", "gram", "block", "windows"])
 
 
@@ -139,10 +143,19 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in slices(batches, "text"):
-            yield window_runs(split_words(batch.column("text")), window).gram
+            found = find_windows(split_words(batch.column("text")), window)
+            yield found.grams[found.runs()]
+
+    gram_bits = repeated_hashes(docs.select("text"), grams)
+
+    def windows_of_repeated_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in slices(batches, "text"):
+            found = find_windows(split_words(batch.column("text")), window)
+            yield found.hashes[is_repeated(gram_bits.value, found.grams)]
 
-    bits = repeated_hashes(docs.select("text"), grams)
-    runs = stored(docs.mapInArrow(lambda batches: _repeated_runs(bits.value, window, batches), RUNS_SCHEMA), "passages")
+    window_bits = repeated_hashes(docs.select("text"), windows_of_repeated_grams)
+    runs = stored(docs.mapInArrow(lambda batches: _repeated_runs(gram_bits.value, window_bits.value, window, batches),
+                                  RUNS_SCHEMA), "passages")
 
     blocks = stored(runs.groupBy("gram", "block").agg(F.count(F.lit(1)).alias("copies"),
                                                       F.first("windows", ignorenulls=True).alias("windows")),

@@ -37,11 +37,11 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.int64)
 
 
-def _partial(keys: np.ndarray, rows: int, width_bits: int) -> Iterator[pa.RecordBatch]:
-    """One partition's counters by segment; a cell counted twice or more is listed twice."""
+def _partial(keys: np.ndarray, rows: int, width_bits: int, whole: bool) -> Iterator[pa.RecordBatch]:
+    """One partition's counters by segment: each cell as often as it was hit, or twice at most unless ``whole``."""
     for row in range(rows):
         own = np.sort(cells(keys, row, width_bits))
-        if len(own) > 2:
+        if len(own) > 2 and not whole:
             own = own[np.concatenate([[True, True], own[2:] != own[:-2]])]
         segments = (own >> np.uint64(SEGMENT_BITS)).astype(np.int64)
         starts = np.flatnonzero(np.diff(segments, prepend=-1))
@@ -50,13 +50,13 @@ def _partial(keys: np.ndarray, rows: int, width_bits: int) -> Iterator[pa.Record
                                          ["segment", "cells"])
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge(whole: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum sorted partial counters segment by segment, holding one segment at a time."""
-    current, counts = None, np.zeros(0, np.uint8)
+    current, counts = None, np.zeros(0, np.uint16)
 
     def finished() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()),
-                                           pa.array([np.packbits(counts >= 2).tobytes()], pa.binary())],
+        data = counts if whole else np.packbits(counts >= 2)
+        return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([data.tobytes()], pa.binary())],
                                           ["segment", "cells"])
 
     for batch in batches:
@@ -64,40 +64,56 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if segment != current:
                 if current is not None:
                     yield finished()
-                current, counts = segment, np.zeros(1 << SEGMENT_BITS, np.uint8)
+                current, counts = segment, np.zeros(1 << SEGMENT_BITS, np.uint16)
             own = _unpack(data.as_py())
-            again = own[1:][own[1:] == own[:-1]]
-            counts[own] = np.minimum(counts[own] + 1, 2)
-            counts[again] = 2
+            first = np.flatnonzero(np.diff(own, prepend=-1))
+            hits = np.diff(first, append=len(own))
+            counts[own[first]] = np.minimum(counts[own[first]] + hits, 65535)
     if current is not None:
         yield finished()
 
 
-def repeated_hashes(df: DataFrame, keys: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
-                    rows: int = 2, width_bits: int = 28) -> Broadcast:
-    """Broadcast the cells that count two or more of the hashes that ``keys`` makes from ``df``.
+Keys = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 
-    The result always takes ``rows * 2**width_bits / 8`` bytes: 64 MB by default.
-    """
+
+def _sketch(df: DataFrame, keys: Keys, rows: int, width_bits: int, whole: bool) -> Broadcast:
     def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         for found in keys(batches):
             held.append(found)
             if sum(map(len, held)) >= FLUSH_KEYS:
-                yield from _partial(np.concatenate(held), rows, width_bits)
+                yield from _partial(np.concatenate(held), rows, width_bits, whole)
                 held = []
         if held:
-            yield from _partial(np.concatenate(held), rows, width_bits)
+            yield from _partial(np.concatenate(held), rows, width_bits, whole)
 
     merged = (df.mapInArrow(partials, PARTIAL_SCHEMA)
               .repartition("segment").sortWithinPartitions("segment")
-              .mapInArrow(_merge, PARTIAL_SCHEMA))
-    bits = np.zeros(rows << (width_bits - 3), np.uint8)
-    size = 1 << (SEGMENT_BITS - 3)
-    found = merged.toArrow()
-    for segment, data in zip(found.column(0).to_pylist(), found.column(1)):
-        bits[segment * size:(segment + 1) * size] = np.frombuffer(data.as_buffer(), np.uint8)
-    return df.sparkSession.sparkContext.broadcast(bits)
+              .mapInArrow(lambda batches: _merge(whole, batches), PARTIAL_SCHEMA)).toArrow()
+    kind = np.uint16 if whole else np.uint8
+    size = 1 << (SEGMENT_BITS if whole else SEGMENT_BITS - 3)
+    table = np.zeros(rows * size << (width_bits - SEGMENT_BITS), kind)
+    for segment, data in zip(merged.column(0).to_pylist(), merged.column(1)):
+        table[segment * size:(segment + 1) * size] = np.frombuffer(data.as_buffer(), kind)
+    return df.sparkSession.sparkContext.broadcast(table)
+
+
+def repeated_hashes(df: DataFrame, keys: Keys, rows: int = 2, width_bits: int = 28) -> Broadcast:
+    """Broadcast the cells that count two or more of the hashes that ``keys`` makes from ``df``.
+
+    The result always takes ``rows * 2**width_bits / 8`` bytes: 64 MB by default.
+    """
+    return _sketch(df, keys, rows, width_bits, whole=False)
+
+
+def hash_counts(df: DataFrame, keys: Keys, width_bits: int = 24) -> Broadcast:
+    """Broadcast how often each cell is hit, up to 65535, in a sketch of one row: 32 MB by default."""
+    return _sketch(df, keys, 1, width_bits, whole=True)
+
+
+def estimated_counts(table: np.ndarray, keys: np.ndarray, width_bits: int = 24) -> np.ndarray:
+    """Each key's count or more."""
+    return table[cells(keys, 0, width_bits)]
 
 
 def is_repeated(bits: np.ndarray, keys: np.ndarray, rows: int = 2, width_bits: int = 28) -> np.ndarray:
