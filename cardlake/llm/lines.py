@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.config import stored
-
-BLANKS = " \t\n\x0b\f\r"
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+from cardlake.llm.shingles import BLANKS, bound, lowered
 
 
 def line_key(line: Column) -> Column:
     """The line without blanks at its ends, A-Z lower-cased."""
-    return F.translate(F.btrim(line, F.lit(BLANKS)), UPPER, UPPER.lower())
+    return lowered(F.btrim(line, F.lit(BLANKS)))
 
 
 def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, min_documents: int = 2) -> DataFrame:
@@ -45,13 +43,16 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, min_documents
                .groupBy("_doc", "_hash").agg(F.collect_set("at").alias("_dropped")))
     dropped = stored(dropped, "lines")
     split = F.split("_text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_dropped")
+
+    def without_dropped(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_dropped")
+        return F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
+
     added = {
-        "text": F.when(F.col("_dropped").isNull(), F.col("_text"))
-                 .otherwise(F.array_join(F.transform(kept, lambda at: F.get(F.col("_lines"), at)), "\n")),
-        "n_lines": F.size("_lines").cast("long"),
+        "text": F.when(F.col("_dropped").isNull(), F.col("_text")).otherwise(bound(split, without_dropped)),
+        "n_lines": F.size(split).cast("long"),
         "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
     }
-    joined = rows.join(dropped, ["_doc", "_hash"], "left").withColumn("_lines", split)
+    joined = rows.join(dropped, ["_doc", "_hash"], "left")
     return joined.select(*[F.col("_row")[c].alias(c) for c in documents.columns if c not in added],
                          *[value.alias(name) for name, value in added.items()])

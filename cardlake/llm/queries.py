@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.llm.chat import format_conversations, read_turns, unescape
+from cardlake.llm.credentials import LEARNED, find_secrets
+from cardlake.llm.decontamination import find_benchmark_items
+from cardlake.llm.language import fit_languages, language_of
 from cardlake.llm.lines import drop_repeated_lines
 from cardlake.llm.near_duplicates import near_duplicate_groups
 from cardlake.llm.packing import pack_pieces, token_pieces
 from cardlake.llm.passages import remove_repeated_passages
+from cardlake.llm.quality import judge_quality
+from cardlake.llm.token_counts import recount_tokens
 
 TOKENIZER = "word_bpe_49k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 
 
 def tokenizer_path(name: str = TOKENIZER) -> str:
@@ -45,3 +54,59 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A quarter of the documents, from which no language model learns."""
+    return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of each document, and whether it is near enough to be believed."""
+    docs = _table(spark, data_dir, "documents")
+    learned_from = docs.filter(~F.coalesce(held_out(F.col("doc_id")), F.lit(False))).select("doc_id", "text", "lang")
+    found = docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+                        language_of(fit_languages(learned_from), F.col("text")).alias("_found"))
+    return found.select("doc_id", "held_out", F.col("_found.lang").alias("lang_pred"), "_found.score", "_found.accepted")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of each document: counts of the fixed patterns' matches, their digest, and all spans."""
+    found = find_secrets(_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != LEARNED)), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures and verdict of each document."""
+    return judge_quality(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Each formatted conversation, read back: digests of its turns and of the text under its loss mask."""
+    def read_back(formatted: pd.Series, loss: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, spans in zip(formatted, loss):
+            turns, data = read_turns(text), text.encode()
+            masked = "".join(unescape(data[s["start"]:s["start"] + s["length"]].decode()) for s in spans)
+            whole = "".join(f"{role}\n{said}\n" for role, said in turns)
+            rows.append((len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(masked),
+                         hashlib.sha256(masked.encode()).hexdigest(), len(text)))
+        return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+    digest = F.pandas_udf(read_back, "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return format_conversations(conversations).select("conv_id", digest("formatted", "loss").alias("_d")).select("conv_id", "_d.*")
+
+
+def revised_token_counts(revisions: DataFrame) -> DataFrame:
+    """Token counts of each document before and after its edits."""
+    return recount_tokens(revisions, tokenizer_path(RANKS)).drop("text")
