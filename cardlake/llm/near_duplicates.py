@@ -25,7 +25,6 @@ from cardlake.llm.text import mix, ngram_hashes, ngram_starts, slices, split_wor
 from cardlake.operators.components import connected_components
 
 SHINGLE = 5
-SKETCH = {"rows": 1, "width_bits": 29}
 BLOCK = 1024
 COLUMNS_AT_ONCE = 4096
 
@@ -63,11 +62,11 @@ def _total(values: np.ndarray) -> int:
     return int(mix(mix(values).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(values))).view(np.int64)[0])
 
 
-def _describe(bits: np.ndarray, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(bits: np.ndarray, width_bits: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set size and content hash, and its shared shingles if it can have a partner."""
     for batch in slices(batches, "text"):
         values, bounds = shingle_sets(batch.column("text"))
-        repeated = is_repeated(bits, values, **SKETCH)
+        repeated = is_repeated(bits, values, 1, width_bits)
         rows = []
         for start, stop in zip(bounds[:-1], bounds[1:]):
             own, shared = values[start:stop], repeated[start:stop]
@@ -149,7 +148,7 @@ def _links(percent: int):
     return compare
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, percent: int = 75, sketch_bits: int = 28) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``documents (doc_id, text)``.
 
     Two documents are linked when their shingles overlap by ``percent`` or
@@ -164,6 +163,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     caps.  Equal texts are compared once.  A group of near copies is split
     into blocks of 1024 texts whose pairs are compared in separate tasks, each
     of which returns only as many links as connect its texts.
+
+    ``sketch_bits`` sets the sketch's size, ``2**sketch_bits`` bits.  It should
+    have about as many cells as the corpus has words; with fewer, results stay
+    the same but more documents are compared.
     """
     docs = documents.select(F.when(F.col("doc_id").isNotNull(), F.col("text")).alias("text"),
                             F.col("doc_id").cast("long").alias("doc_id"))
@@ -172,8 +175,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
         for batch in slices(batches, "text"):
             yield shingle_sets(batch.column("text"))[0]
 
-    bits = repeated_hashes(docs.select("text"), shingles, **SKETCH)
-    sets = stored(docs.mapInArrow(lambda batches: _describe(bits.value, percent, batches), SETS_SCHEMA), "near")
+    bits = repeated_hashes(docs.select("text"), shingles, 1, sketch_bits)
+    sets = stored(docs.mapInArrow(lambda batches: _describe(bits.value, sketch_bits, percent, batches), SETS_SCHEMA), "near")
 
     possible = sets.filter("shingles is not null")
 

@@ -66,14 +66,14 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def _repeated_runs(grams: np.ndarray, hashes: np.ndarray, window: int,
+def _repeated_runs(grams: np.ndarray, hashes: np.ndarray, sketch_bits: int, window: int,
                    batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows that can be repeated; their hashes come with a block's first run in a slice only."""
     for batch in slices(batches, "text"):
         words = split_words(batch.column("text"))
         found = find_windows(words, window)
-        found = found.only(is_repeated(grams, found.grams))
-        found = found.only(is_repeated(hashes, found.hashes))
+        found = found.only(is_repeated(grams, found.grams, 2, sketch_bits - 1))
+        found = found.only(is_repeated(hashes, found.hashes, 2, sketch_bits))
         if not len(found.starts):
             continue
         first = found.runs()
@@ -123,7 +123,7 @@ def _join(text: pa.Scalar, words: Words, own: slice, kept: np.ndarray) -> str:
     return " ".join(found if kept.all() else [found[i] for i in np.flatnonzero(kept)])
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = 35, sketch_bits: int = 27) -> DataFrame:
     """``(doc_id, n_words, n_removed, text)`` for every row of ``documents (doc_id, text)``.
 
     A word is removed when it lies in a run of ``window`` words that starts
@@ -133,6 +133,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     words and comes back empty; a null ``doc_id`` is kept as it is.  Other
     columns are ignored.  ``window`` may be 8 to 70 words.
 
+    The sketches have two rows of ``2**sketch_bits`` and of half as many cells;
+    more of them save work on a corpus of many billion words.
     Windows are compared by a hash of all their words together with the hash
     of a gram inside them, 128 bits in all.
     """
@@ -146,15 +148,15 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
             found = find_windows(split_words(batch.column("text")), window)
             yield found.grams[found.runs()]
 
-    gram_bits = repeated_hashes(docs.select("text"), grams)
+    gram_bits = repeated_hashes(docs.select("text"), grams, 2, sketch_bits - 1)
 
     def windows_of_repeated_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in slices(batches, "text"):
             found = find_windows(split_words(batch.column("text")), window)
-            yield found.hashes[is_repeated(gram_bits.value, found.grams)]
+            yield found.hashes[is_repeated(gram_bits.value, found.grams, 2, sketch_bits - 1)]
 
-    window_bits = repeated_hashes(docs.select("text"), windows_of_repeated_grams)
-    runs = stored(docs.mapInArrow(lambda batches: _repeated_runs(gram_bits.value, window_bits.value, window, batches),
+    window_bits = repeated_hashes(docs.select("text"), windows_of_repeated_grams, 2, sketch_bits)
+    runs = stored(docs.mapInArrow(lambda batches: _repeated_runs(gram_bits.value, window_bits.value, sketch_bits, window, batches),
                                   RUNS_SCHEMA), "passages")
 
     blocks = stored(runs.groupBy("gram", "block").agg(F.count(F.lit(1)).alias("copies"),

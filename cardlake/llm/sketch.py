@@ -98,25 +98,25 @@ def _sketch(df: DataFrame, keys: Keys, rows: int, width_bits: int, whole: bool)
     return df.sparkSession.sparkContext.broadcast(table)
 
 
-def repeated_hashes(df: DataFrame, keys: Keys, rows: int = 2, width_bits: int = 28) -> Broadcast:
+def repeated_hashes(df: DataFrame, keys: Keys, rows: int = 2, width_bits: int = 27) -> Broadcast:
     """Broadcast the cells that count two or more of the hashes that ``keys`` makes from ``df``.
 
-    The result always takes ``rows * 2**width_bits / 8`` bytes: 64 MB by default.
+    The result always takes ``rows * 2**width_bits / 8`` bytes: 32 MB by default.
     """
     return _sketch(df, keys, rows, width_bits, whole=False)
 
 
-def hash_counts(df: DataFrame, keys: Keys, width_bits: int = 24) -> Broadcast:
-    """Broadcast how often each cell is hit, up to 65535, in a sketch of one row: 32 MB by default."""
+def hash_counts(df: DataFrame, keys: Keys, width_bits: int = 23) -> Broadcast:
+    """Broadcast how often each cell is hit, up to 65535, in a sketch of one row: 16 MB by default."""
     return _sketch(df, keys, 1, width_bits, whole=True)
 
 
-def estimated_counts(table: np.ndarray, keys: np.ndarray, width_bits: int = 24) -> np.ndarray:
+def estimated_counts(table: np.ndarray, keys: np.ndarray, width_bits: int = 23) -> np.ndarray:
     """Each key's count or more."""
     return table[cells(keys, 0, width_bits)]
 
 
-def is_repeated(bits: np.ndarray, keys: np.ndarray, rows: int = 2, width_bits: int = 28) -> np.ndarray:
+def is_repeated(bits: np.ndarray, keys: np.ndarray, rows: int = 2, width_bits: int = 27) -> np.ndarray:
     """True for every key that occurs twice or more, and for a few that do not."""
     found = np.ones(len(keys), bool)
     for row in range(rows):
