@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cardlake.config import stored
 from cardlake.llm.text import slices
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 250_000
 WORDS_A_CALL = 64
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 PLACES_SCHEMA = "problem long, island int, bins array<int>, n_bins int, rows array<long>, lengths array<int>"
@@ -176,11 +176,13 @@ def evolve(lengths: np.ndarray, size: int, known: list[list[list[int]]], seed: i
            generations: int = 4) -> list[list[int]]:
     """The best solution after some generations from the ``known`` ones and new best-fit ones."""
     rng = np.random.default_rng(seed)
-    solutions = list(known)
+    least = -(-int(lengths.sum()) // size)
+    solutions = list(known) or [best_fit(lengths, np.argsort(-lengths, kind="stable"), size, [])]
+    if min(map(len, solutions)) == least:
+        return min(solutions, key=len)
     while len(solutions) < population:
-        noise = rng.normal(1, 0.15 * (seed % 2 + len(solutions)), len(lengths))
+        noise = rng.normal(1, 0.15 * len(solutions), len(lengths))
         solutions.append(best_fit(lengths, np.argsort(-lengths * noise, kind="stable"), size, []))
-    least = -(-int(lengths.sum()) // size)
     for _ in range(generations):
         solutions.sort(key=lambda bins: _cost(lengths, bins))
         if len(solutions[0]) == least:
