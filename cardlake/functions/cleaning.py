@@ -54,8 +54,8 @@ def iso_instant(value: Column | str) -> Column:
 
 
 def title_words(value: Column | str) -> Column:
-    """Each space-separated word: first character upper case, the rest lower."""
-    return F.initcap(_col(value))
+    """Each word between white space: first character upper case, the rest lower."""
+    return F.array_join(F.transform(F.split(_col(value), r"(?<=\s)"), F.initcap), "")
 
 
 def yyyymmdd_date(value: Column | str) -> Column:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.config import reliable_checkpoint
 from pyspark.sql import Window
 
+from cardlake.config import stored
+
 from cardlake.operators.cleaning import CLEANED_CUSTOMERS_SQL
+from cardlake.operators.components import connected_components
 from cardlake.operators.keys import first_per_key
-from cardlake.operators.skew import POSITION, heavy_keys, skew_join, with_row_position
+from cardlake.operators.joins import join_stored
 from cardlake.schemas import CLEAN_CUSTOMER_COLUMNS
 
 
@@ -30,11 +32,9 @@ def apply_email_changes(customers: DataFrame, winners: DataFrame) -> DataFrame:
     """Set ``CUST_EMAIL`` on every row of an SSN that has a winning change.
 
     ``winners`` holds ``(_ssn, _email)``; a NULL email clears the field.  Row
-    count and ``LAST_UPDATED`` are kept; unknown SSNs change nothing.  An SSN
-    holding a large share of the customer rows is salted in the join.
+    count and ``LAST_UPDATED`` are kept; unknown SSNs change nothing.
     """
-    rows = with_row_position(customers)
-    joined = skew_join(rows, winners, "SSN", "_ssn", "left", heavy_keys(rows, "SSN"), salt_columns=[POSITION])
+    joined = join_stored(customers, winners, F.col("SSN") == F.col("_ssn"))
     email = F.when(F.col("_ssn").isNotNull(), F.col("_email")).otherwise(F.col("CUST_EMAIL"))
     return joined.select(*[email.alias(c) if c == "CUST_EMAIL" else F.col(c)
                            for c in CLEAN_CUSTOMER_COLUMNS])
@@ -70,7 +70,7 @@ def customer_history_scd2(customers: DataFrame) -> DataFrame:
 def idle_customers(customer_feed: DataFrame, txn_feed: DataFrame) -> DataFrame:
     """Distinct non-NULL SSNs of the customer feed with no transaction."""
     ssns = customer_feed.select("SSN").filter(F.col("SSN").isNotNull()).distinct()
-    used = txn_feed.select(F.col("CUST_SSN").alias("_ssn")).filter(F.col("_ssn").isNotNull())
+    used = txn_feed.select(F.col("CUST_SSN").alias("_ssn")).filter(F.col("_ssn").isNotNull()).distinct()
     return ssns.join(used, ssns["SSN"] == used["_ssn"], "left_anti")
 
 
@@ -98,53 +98,25 @@ def state_presence(branch_feed: DataFrame, customer_feed: DataFrame) -> DataFram
                     F.coalesce("customer_count", F.lit(0)).cast("bigint").alias("customer_count")))
 
 
-def shared_identity_groups(customers: DataFrame, max_iterations: int = 100) -> DataFrame:
+def shared_identity_groups(customers: DataFrame) -> DataFrame:
     """Connected components of SSNs linked by a shared phone or email.
 
-    The graph is bipartite: SSN -- contact value.  Minimum-label propagation
-    alternates two aggregations (label of each contact = smallest label of
-    its SSNs, label of each SSN = smallest label of its contacts), then lets
-    every SSN adopt its label's label (pointer jumping), until no label
-    changes.  Each round is a pair of shuffles with map-side combine,
-    so a contact shared by a huge number of customers is reduced on every
-    mapper first.  Every round's labels are a reliable checkpoint in the
-    shared checkpoint folder, which keeps the lineage short and lets a lost
-    executor recompute one round only.
+    Each contact links its SSNs to the smallest of them, which gives one edge
+    for each holder of a contact, however many share it.
     """
     rows = customers.filter(F.col("SSN").isNotNull())
     phones = (rows.filter(F.col("CUST_PHONE").isNotNull())
               .select("SSN", F.concat(F.lit("p:"), F.col("CUST_PHONE")).alias("contact")))
     emails = (rows.filter(F.col("CUST_EMAIL").isNotNull())
               .select("SSN", F.concat(F.lit("e:"), F.lower(F.regexp_replace("CUST_EMAIL", r"\A\s+|\s+\z", ""))).alias("contact")))
-    edges = phones.unionByName(emails).distinct()
-    # Only contacts held by two or more SSNs can link anything.
-    shared = (edges.groupBy("contact").agg(F.count(F.lit(1)).alias("_n"))
-              .filter(F.col("_n") > 1).select("contact"))
-    edges = reliable_checkpoint(edges.join(shared, "contact", "left_semi"))
-
-    labels = reliable_checkpoint(edges.select("SSN").distinct().withColumn("label", F.col("SSN")))
-    for _ in range(max_iterations):
-        contact_label = (edges.join(labels, "SSN")
-                         .groupBy("contact").agg(F.min("label").alias("clabel")))
-        hop = (edges.join(contact_label, "contact")
-               .groupBy("SSN").agg(F.min("clabel").alias("label")))
-        # Pointer jumping: also take the label of one's label, so long chains
-        # of shared contacts collapse in logarithmically many rounds.
-        jumped = hop.alias("a").join(hop.alias("b"), F.col("a.label") == F.col("b.SSN"), "left") \
-            .select(F.col("a.SSN").alias("SSN"),
-                    F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        new_labels = reliable_checkpoint(jumped)
-        changed = (new_labels.alias("n").join(labels.alias("o"), "SSN")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity groups did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .filter(F.col("group_size") >= 2)
-            .select("SSN", F.col("label").alias("group_id"), "group_size"))
+    held = phones.unionByName(emails)
+    first = (held.groupBy("contact").agg(F.min("SSN").alias("b"), F.max("SSN").alias("_last"))
+             .filter(F.col("b") < F.col("_last")).select(F.col("contact").alias("_contact"), "b"))
+    edges = join_stored(held, first, F.col("contact") == F.col("_contact"), "inner").select(F.col("SSN").alias("a"), "b")
+    groups = stored(connected_components(edges), "identity")
+    sizes = groups.groupBy(F.col("component").alias("group_id")).agg(F.count(F.lit(1)).alias("group_size"))
+    return (join_stored(groups, sizes, F.col("component") == F.col("group_id"), "inner")
+            .select(F.col("node").alias("SSN"), "group_id", "group_size"))
 
 
 def card_reissues(customers: DataFrame) -> DataFrame:

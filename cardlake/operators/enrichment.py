@@ -8,8 +8,6 @@ transactions (a corporate card holder) are salted over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,39 +21,22 @@ from cardlake.operators.keys import (
     current_branches,
     current_customers,
 )
-from cardlake.operators.skew import POSITION, heavy_keys, skew_join, with_row_position
+from cardlake.operators.joins import join_stored
 from cardlake.schemas import CLEAN_CUSTOMER_COLUMNS
 
-# Largest dimension, in rows, that is ever broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has few rows.
-
-    The check is a count with an early stop, so it reads at most
-    ``max_rows + 1`` rows of the (already small) dimension.
-    """
-    seen = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if seen <= max_rows else df
-
 
-def enriched_transactions(txns: DataFrame, branches: DataFrame, customers: DataFrame,
-                          hot_ssns: Sequence[str] | None = None) -> DataFrame:
+def enriched_transactions(txns: DataFrame, branches: DataFrame, customers: DataFrame) -> DataFrame:
     """Every transaction row with its current branch and current customer attributes.
 
-    The branch dimension is broadcast after a size check; the customer join
-    salts SSNs that carry a large share of the transactions.
+    Both dimensions are stored first, so that adaptive execution can broadcast
+    a small one and split an SSN that carries a large share of the transactions.
     """
     cb = current_branches(branches).select(
         F.col("BRANCH_CODE").alias("_bc"), "BRANCH_STATE", "BRANCH_CITY")
     cc = current_customers(customers).select(
         F.col("SSN").alias("_ssn"), "CUST_STATE", "CUST_ZIP", "LAST_NAME")
-    cb = broadcast_if_small(cb)
-    hot = heavy_keys(txns, "CUST_SSN") if hot_ssns is None else list(hot_ssns)
-    fact = with_row_position(txns)
-    with_branch = fact.join(cb, fact["BRANCH_CODE"] == cb["_bc"], "left")
-    joined = skew_join(with_branch, cc, "CUST_SSN", "_ssn", "left", hot, salt_columns=[POSITION])
+    with_branch = join_stored(txns, cb, F.col("BRANCH_CODE") == F.col("_bc"))
+    joined = join_stored(with_branch, cc, F.col("CUST_SSN") == F.col("_ssn"))
     return joined.select("TRANSACTION_ID", "CUST_SSN", "BRANCH_CODE", "TXN_DATE", "TRANSACTION_VALUE",
                          "BRANCH_STATE", "BRANCH_CITY", "CUST_STATE", "CUST_ZIP", "LAST_NAME")
 
@@ -67,26 +48,22 @@ def version_intervals(customers: DataFrame) -> DataFrame:
     return versions.withColumn("_valid_to", F.lead("LAST_UPDATED").over(w))
 
 
-def txn_customer_asof(txns: DataFrame, customers: DataFrame,
-                      hot_ssns: Sequence[str] | None = None) -> DataFrame:
+def txn_customer_asof(txns: DataFrame, customers: DataFrame) -> DataFrame:
     """Each transaction joined to the customer version in effect on its day.
 
     An as-of join expressed as an equi-join on SSN plus an interval test:
     each customer version carries the start of the next one, so exactly one
-    version (or none) covers the end of the transaction day.  Hot SSNs are
-    salted so their transactions spread over many tasks.
+    version (or none) covers the end of the transaction day.
     """
     t = (txns.filter(F.col("CUST_SSN").isNotNull() & F.col("TXN_DATE").isNotNull())
          .select("TRANSACTION_ID", "CUST_SSN", "TXN_DATE")
          .withColumn("_day_end", day_end_instant("TXN_DATE")))
-    t = with_row_position(t)
     v = version_intervals(customers).select(
         F.col("SSN").alias("_ssn"), "CUST_STATE", "CUST_ZIP",
         F.col("LAST_UPDATED").alias("version_updated"), "_valid_to")
     within = ((F.col("version_updated") < F.col("_day_end"))
               & (F.col("_valid_to").isNull() | (F.col("_valid_to") >= F.col("_day_end"))))
-    hot = heavy_keys(t, "CUST_SSN") if hot_ssns is None else list(hot_ssns)
-    joined = skew_join(t, v, "CUST_SSN", "_ssn", "left", hot, extra=within, salt_columns=[POSITION])
+    joined = join_stored(t, v, (F.col("CUST_SSN") == F.col("_ssn")) & within)
     return joined.select("TRANSACTION_ID", "CUST_SSN", "TXN_DATE", "CUST_STATE", "CUST_ZIP", "version_updated")
 
 

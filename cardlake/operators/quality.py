@@ -11,8 +11,7 @@ from cardlake.operators.cleaning import (
     CLEANED_CUSTOMERS_SQL,
     CLEANED_TRANSACTIONS_SQL,
 )
-from cardlake.operators.enrichment import broadcast_if_small
-from cardlake.operators.skew import POSITION, heavy_keys, skew_join, with_row_position
+from cardlake.operators.joins import join_stored
 from cardlake.schemas import FEED_TXN_COLUMNS, TRANSACTION_TYPES
 
 _FORMATTED_PHONE = r"\A\([0-9]{3}\)[0-9]{3}-[0-9]{4}\z"
@@ -64,14 +63,13 @@ def quarantine_bad_transactions(txns: DataFrame) -> DataFrame:
 
 def orphan_transactions(txns: DataFrame, branch_feed: DataFrame, customer_feed: DataFrame) -> DataFrame:
     """One row per (transaction row, missing or unknown branch/customer key)."""
-    codes = broadcast_if_small(
-        branch_feed.select(F.col("BRANCH_CODE").alias("_code")).filter(F.col("_code").isNotNull())
-        .distinct().withColumn("_known_branch", F.lit(True)))
+    codes = (branch_feed.select(F.col("BRANCH_CODE").alias("_code")).filter(F.col("_code").isNotNull())
+             .distinct().withColumn("_known_branch", F.lit(True)))
     ssns = (customer_feed.select(F.col("SSN").alias("_ssn")).filter(F.col("_ssn").isNotNull())
             .distinct().withColumn("_known_customer", F.lit(True)))
-    t = with_row_position(txns.select("TRANSACTION_ID", "BRANCH_CODE", "CUST_SSN"))
-    flagged = skew_join(t.join(codes, t["BRANCH_CODE"] == codes["_code"], "left"), ssns,
-                        "CUST_SSN", "_ssn", "left", heavy_keys(t, "CUST_SSN"), salt_columns=[POSITION])
+    t = txns.select("TRANSACTION_ID", "BRANCH_CODE", "CUST_SSN")
+    flagged = join_stored(join_stored(t, codes, F.col("BRANCH_CODE") == F.col("_code")), ssns,
+                          F.col("CUST_SSN") == F.col("_ssn"))
     reasons = F.array_compact(F.array(
         F.when(F.col("BRANCH_CODE").isNull(), F.lit("missing_branch")),
         F.when(F.col("BRANCH_CODE").isNotNull() & F.col("_known_branch").isNull(), F.lit("unknown_branch")),
@@ -85,23 +83,18 @@ def orphan_transactions(txns: DataFrame, branch_feed: DataFrame, customer_feed:
 def card_owner_mismatch(txn_feed: DataFrame, customer_feed: DataFrame) -> DataFrame:
     """Rows whose card is not held by the (known) customer named on them.
 
-    All three joins salt SSNs or cards that carry a large share of the rows.
+    A customer's cards are the few numbers in that customer's versions.
     """
-    t = with_row_position(txn_feed.filter(F.col("CUST_CC_NO").isNotNull() & F.col("CUST_SSN").isNotNull())
-                          .select("TRANSACTION_ID", "CUST_SSN", "CUST_CC_NO"))
-    salt_cols = [POSITION]
-    hot_ssns = heavy_keys(t, "CUST_SSN")
-    known = customer_feed.select(F.col("SSN").alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-    t = skew_join(t, known, "CUST_SSN", "_k", "left_semi", hot_ssns, salt_columns=salt_cols)
-    held = (customer_feed.select(F.col("SSN").alias("_s"), F.col("CREDIT_CARD_NO").alias("_c"))
-            .filter(F.col("_s").isNotNull() & F.col("_c").isNotNull()).distinct())
-    mismatched = skew_join(t, held, "CUST_SSN", "_s", "left_anti", hot_ssns,
-                           extra=F.col("CUST_CC_NO") == F.col("_c"), salt_columns=salt_cols)
+    t = (txn_feed.filter(F.col("CUST_CC_NO").isNotNull() & F.col("CUST_SSN").isNotNull())
+         .select("TRANSACTION_ID", "CUST_SSN", "CUST_CC_NO"))
+    cards = (customer_feed.filter(F.col("SSN").isNotNull()).groupBy(F.col("SSN").alias("_ssn"))
+             .agg(F.collect_set("CREDIT_CARD_NO").alias("_cards")))
+    mismatched = (join_stored(t, cards, F.col("CUST_SSN") == F.col("_ssn"))
+                  .filter(F.col("_ssn").isNotNull() & ~F.array_contains("_cards", F.col("CUST_CC_NO"))))
     owners = (customer_feed.filter(F.col("CREDIT_CARD_NO").isNotNull())
               .groupBy(F.col("CREDIT_CARD_NO").alias("_card"))
               .agg(F.min("SSN").alias("owner_ssn")))
-    joined = skew_join(mismatched, owners, "CUST_CC_NO", "_card", "left",
-                       heavy_keys(mismatched, "CUST_CC_NO"), salt_columns=salt_cols)
+    joined = join_stored(mismatched, owners, F.col("CUST_CC_NO") == F.col("_card"))
     return joined.select("TRANSACTION_ID", "CUST_SSN", "CUST_CC_NO", "owner_ssn")
 
 

@@ -23,7 +23,7 @@ from cardlake.operators.cleaning import (
     CLEANED_TRANSACTIONS_SQL,
     month_prefix_filter,
 )
-from cardlake.operators.skew import POSITION, heavy_keys, skew_join, with_row_position
+from cardlake.operators.joins import join_stored
 from cardlake.schemas import FEED_TXN_COLUMNS
 
 
@@ -172,15 +172,12 @@ def statement_batch(requests: DataFrame, txns: DataFrame) -> DataFrame:
         return txns.filter(F.lit(False)).select(F.lit(None).cast("bigint").alias("request_id"),
                                                 *FEED_TXN_COLUMNS)
     lo, hi = span.lo.strftime("%Y%m%d"), span.hi.strftime("%Y%m%d")
-    dated = with_row_position(txns.filter((F.col("TIMEID") >= lo) & (F.col("TIMEID") <= hi)
+    dated = (txns.filter((F.col("TIMEID") >= lo) & (F.col("TIMEID") <= hi)
                                           & F.col("TXN_DATE").isNotNull()))
     out_cols = ["request_id"] + FEED_TXN_COLUMNS
     in_range = F.col("TXN_DATE").between(F.col("_start"), F.col("_end"))
-    salt_cols = [POSITION]
-    ssn_rows = skew_join(dated, by_ssn, "CUST_SSN", "_ssn", "inner", heavy_keys(dated, "CUST_SSN"),
-                         extra=in_range, salt_columns=salt_cols)
-    card_rows = skew_join(dated, by_card, "CUST_CC_NO", "_card", "inner", heavy_keys(dated, "CUST_CC_NO"),
-                          extra=in_range, salt_columns=salt_cols)
+    ssn_rows = join_stored(dated, by_ssn, (F.col("CUST_SSN") == F.col("_ssn")) & in_range, "inner")
+    card_rows = join_stored(dated, by_card, (F.col("CUST_CC_NO") == F.col("_card")) & in_range, "inner")
     return ssn_rows.select(*out_cols).unionByName(card_rows.select(*out_cols))
 
 

@@ -347,15 +347,12 @@ def _copy_loan_store(spark: SparkSession, f: FeedSet) -> str:
 def append_loans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the fetched batch to a copy of the loan table with ``on_conflict='skip'``.
 
-    A batch that breaks the key or length rules is rejected as a whole; the
-    job then reports the table as it stands, unchanged.
+    A batch that breaks the key or length rules is rejected as a whole: the job
+    fails and the table stays as it is.
     """
     f = FeedSet(spark, data_dir)
     table = _copy_loan_store(spark, f)
-    try:
-        return loans.append_loans(spark, f.applications, table, on_conflict="skip")
-    except loans.LoanBatchRejected:
-        return spark.read.schema(LOAN_TABLE).parquet(table)
+    return loans.append_loans(spark, f.applications, table, on_conflict="skip")
 
 
 def loan_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ Fetcher = Callable[[str], tuple]
 FETCH_SCHEMA = "status_code int, body string, error string, fetched_at timestamp"
 
 
-def http_fetcher(timeout: float = 10.0, max_bytes: int = 64 * 1024 * 1024) -> Fetcher:
+def http_fetcher(timeout: float = 10.0) -> Fetcher:
     """GET a URL; returns ``(status_code, body, error)``.
 
     ``file:`` URLs are served from the file system (200, or 404 when the file
@@ -37,12 +37,12 @@ def http_fetcher(timeout: float = 10.0, max_bytes: int = 64 * 1024 * 1024) -> Fe
             if not os.path.exists(path):
                 return 404, "not found", None
             with open(path, encoding="utf-8") as fh:
-                return 200, fh.read(max_bytes), None
+                return 200, fh.read(), None
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
-                return resp.status, resp.read(max_bytes).decode("utf-8", "replace"), None
+                return resp.status, resp.read().decode("utf-8", "replace"), None
         except urllib.error.HTTPError as exc:
-            return exc.code, exc.read(max_bytes).decode("utf-8", "replace"), None
+            return exc.code, exc.read().decode("utf-8", "replace"), None
         except (urllib.error.URLError, TimeoutError, OSError) as exc:
             return None, None, f"{type(exc).__name__}: {exc}"
     return fetch
