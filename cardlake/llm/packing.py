@@ -12,7 +12,9 @@ its neighbour's best solution.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,74 +37,92 @@ class WordTokenizer:
     Every distinct word is encoded once and then looked up.  Words made of
     letters, but for a last comma or full stop, are encoded many at a time:
     each ends at the first token that closes a word.
+
+    Tasks that run in the same Python worker share the words of a broadcast tokenizer.
     """
 
     def __init__(self, definition: str):
+        # Spark keeps all cores busy; the library's waiting threads would only use them up.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         size = self.tokenizer.get_vocab_size()
         self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
+        self.marks = {mark: ids[0] for mark in ",." if len(ids := self.tokenizer.encode(mark, add_special_tokens=False).ids) == 1}
         self.clear()
 
+    def __reduce__(self):
+        return type(self), (self.definition,)
+
     def clear(self) -> None:
         self.index: dict[str, int] = {}
-        self.parts: dict[str, np.ndarray] = {}
-        self.flat = np.zeros(1 << 16, np.uint32)
-        self.bounds = np.zeros(1 << 14, np.int64)
+        self.flat, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in one array, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters, many to a call."""
+        ids, _ = self._encode([" ".join(words[i:i + WORDS_A_CALL]) for i in range(0, len(words), WORDS_A_CALL)])
+        counts = np.diff(np.flatnonzero(self.closes[ids]), prepend=-1)
+        return (ids, counts) if len(counts) == len(words) else self._encode(words)
 
     def _add(self, words: list[str]) -> None:
-        cores = {w: w[:-1] if w[-1:] in (",", ".") else w for w in words}
-        plain = {w: c.lower() if c.isascii() else c for w, c in cores.items() if c.isalpha() and c.lower().isalpha()}
-        new = sorted(set(plain.values()).difference(self.parts))
-        if new:
-            ids = np.concatenate(self._encode([" ".join(new[i:i + WORDS_A_CALL]) for i in range(0, len(new), WORDS_A_CALL)]))
-            parts = np.split(ids, np.flatnonzero(self.closes[ids])[:-1] + 1)
-            self.parts.update(zip(new, parts if len(parts) == len(new) else self._encode(new)))
-        marks = dict(zip(",.", self._encode([",", "."])))
-        others = [w for w in words if w not in plain]
-        own = dict(zip(others, self._encode(others)))
-        found = []
-        for word in words:
-            if word in own:
-                found.append(own[word])
+        plain: dict[str, int] = {}
+        others: list[str] = []
+        core, mark = np.zeros(len(words), np.int64), np.full(len(words), -1, np.int64)
+        for i, word in enumerate(words):
+            own = word[:-1] if word[-1:] in self.marks else word
+            if own.isalpha() and own.lower().isalpha():
+                core[i] = plain.setdefault(own.lower() if own.isascii() else own, len(plain))
+                if own is not word:
+                    mark[i] = self.marks[word[-1]]
             else:
-                found.append(self.parts[plain[word]])
-                if len(cores[word]) < len(word):
-                    found[-1] = np.concatenate([found[-1], marks[word[-1]]])
-        first = len(self.index)
-        ends = self.bounds[first] + np.cumsum([len(x) for x in found])
-        while len(self.flat) < ends[-1]:
-            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        while len(self.bounds) <= first + len(found):
-            self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
-        self.flat[self.bounds[first]:ends[-1]] = np.concatenate(found)
-        self.bounds[first + 1:first + 1 + len(found)] = ends
-        self.index.update(zip(words, range(first, first + len(words))))
+                others.append(word)
+                core[i] = -len(others)
+        parts = self._encode_plain(list(plain)), self._encode(others)
+        core[core < 0] = len(plain) - 1 - core[core < 0]
+        ids, counts = (np.concatenate(part) for part in zip(*parts))
+        starts, marked = np.cumsum(counts) - counts, mark >= 0
+        lengths = counts[core] + marked
+        ends = np.cumsum(lengths)
+        at = np.arange(ends[-1]) + np.repeat(starts[core] - ends + lengths, lengths)
+        found = np.append(ids, np.uint32(0))[np.minimum(at, len(ids))]
+        found[ends[marked] - 1] = mark[marked]
+        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + ends])
+        self.flat = np.concatenate([self.flat, found])
+
+    def learn(self, texts: list[str]) -> None:
+        """Encode the words of many texts that are not known yet, all at once."""
+        if len(self.index) > MAX_WORDS:
+            self.clear()
+        new: set[str] = set()
+        for text in texts:
+            new.update(text.replace("\n", " ").split(" "))
+        new.difference_update(self.index)
+        if new:
+            self._add(list(new))
 
     def encode(self, text: str) -> np.ndarray:
+        """Token ids of one of the texts that were last learned."""
         words = text.replace("\n", " ").split(" ")
-        new = sorted(set(words).difference(self.index))
-        if new:
-            if len(self.index) > MAX_WORDS:
-                self.clear()
-                new = sorted(set(words))
-            self._add(new)
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         starts, counts = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
         ends = np.cumsum(counts)
         return self.flat[np.arange(ends[-1]) + np.repeat(starts - ends + counts, counts)]
 
 
-def _pieces(definition: str, size: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordTokenizer(definition)
+def _pieces(tokenizer: WordTokenizer, size: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            ids = np.append(tokenizer.encode(text or ""), np.uint32(end_id)).astype("<u4")
+        rows, texts = [], [text or "" for text in batch.column("text").to_pylist()]
+        tokenizer.learn(texts)
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
+            ids = np.append(tokenizer.encode(text), np.uint32(end_id)).astype("<u4")
             rows += [(doc_id, i, start, len(ids[start:start + size]), ids[start:start + size].tobytes())
                      for i, start in enumerate(range(0, len(ids), size))]
         kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
@@ -123,7 +143,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int = 20
         definition = file.read()
     if json.loads(definition)["model"].get("end_of_word_suffix") != "</w>":
         raise ValueError("the tokenizer must end words with </w>")
-    held = documents.sparkSession.sparkContext.broadcast(definition)
+    held = documents.sparkSession.sparkContext.broadcast(WordTokenizer(definition))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return docs.mapInArrow(lambda batches: _pieces(held.value, max_tokens, end_id, batches), PIECES_SCHEMA)
 
