@@ -56,6 +56,16 @@ def load_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.load_warehouse(spark, data_dir, work_path(spark, "warehouse"))
 
 
+def load_warehouse_from_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same load from JSON Lines feeds (``<feed>.json``)."""
+    return warehouse.load_warehouse(spark, data_dir, work_path(spark, "warehouse"), file_format="json")
+
+
+def export_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the warehouse tables of the database that ``spark.cardlake.jdbc.url`` names."""
+    return warehouse.export_warehouse(spark, data_dir, spark.conf.get("spark.cardlake.jdbc.url"))
+
+
 # ------------------------------------------------------ account queries
 
 def transactions_by_zip_job(spark: SparkSession, data_dir: str) -> DataFrame:

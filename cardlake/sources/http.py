@@ -26,7 +26,8 @@ def http_fetcher(timeout: float = 10.0) -> Fetcher:
     """GET a URL; returns ``(status_code, body, error)``.
 
     ``file:`` URLs are served from the file system (200, or 404 when the file
-    is missing), which lets recorded responses be replayed without a server.
+    is missing) and ``data:`` URLs hold their own body (200), which lets
+    recorded responses be replayed without a server.
     No answer (timeout, refused connection) gives a NULL status and the
     reason in ``error``.
     """
@@ -40,7 +41,7 @@ def http_fetcher(timeout: float = 10.0) -> Fetcher:
                 return 200, fh.read(), None
         try:
             with urllib.request.urlopen(url, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", "replace"), None
+                return 200 if parsed.scheme == "data" else resp.status, resp.read().decode("utf-8", "replace"), None
         except urllib.error.HTTPError as exc:
             return exc.code, exc.read().decode("utf-8", "replace"), None
         except (urllib.error.URLError, TimeoutError, OSError) as exc:

@@ -10,7 +10,7 @@ every sink idempotent without a transactional table format.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ from cardlake.operators.customers import apply_email_changes
 from cardlake.operators.keys import first_per_key
 from cardlake.schemas import CLEAN_TXN_COLUMNS, TXN_FEED
 
+# Process what has landed, then stop.  A job that keeps running takes another
+# trigger, such as {"processingTime": "1 minute"}.
+AVAILABLE_NOW = {"availableNow": True}
+
 
 def feed_stream(spark: SparkSession, landing_dir: str, schema: T.StructType = TXN_FEED,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,11 +52,11 @@ def _changelog(root: str):
     return write
 
 
-def _start_changelog(updates: DataFrame, changes_root: str, checkpoint: str) -> StreamingQuery:
+def _start_changelog(updates: DataFrame, changes_root: str, checkpoint: str, trigger: Mapping) -> StreamingQuery:
     return (updates.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(_changelog(changes_root))
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 def latest_from_changelog(spark: SparkSession, changes_root: str, keys: Sequence[str],
@@ -70,7 +74,8 @@ def latest_from_changelog(spark: SparkSession, changes_root: str, keys: Sequence
 
 # ---------------------------------------------------------------- appends
 
-def append_transactions(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def append_transactions(stream: DataFrame, table_path: str, checkpoint: str,
+                        trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
     """Clean each arriving row and append it to the month-partitioned table.
 
     The file sink commits each batch in its metadata log under the table, and
@@ -80,10 +85,11 @@ def append_transactions(stream: DataFrame, table_path: str, checkpoint: str) ->
     return (clean_transactions(stream).writeStream.format("parquet")
             .option("path", table_path).option("checkpointLocation", checkpoint)
             .partitionBy("TXN_MONTH").outputMode("append")
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
-def late_arrivals(stream: DataFrame, sink_path: str, checkpoint: str, days: int = 7) -> StreamingQuery:
+def late_arrivals(stream: DataFrame, sink_path: str, checkpoint: str, days: int = 7,
+                  trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
     """Append rows that landed more than ``days`` calendar days after their date."""
     clean = clean_transactions(stream).filter(F.col("TXN_DATE").isNotNull())
     delay = F.datediff(utc_date("RECEIVED_AT"), F.col("TXN_DATE")).cast("int")
@@ -91,7 +97,7 @@ def late_arrivals(stream: DataFrame, sink_path: str, checkpoint: str, days: int
                .filter(F.col("delay_days") > days))
     return (flagged.writeStream.format("parquet").option("path", sink_path)
             .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -111,30 +117,42 @@ CARD_MONTH_SCHEMA = T.StructType([
     T.StructField("transaction_count", T.LongType()), T.StructField("total_value", T.DoubleType())])
 
 
+CARD_MONTH_PARTS = T.StructType([*CARD_MONTH_SCHEMA.fields[:3], T.StructField("cents", T.DecimalType(38, 2))])
+
+
 def card_month_totals(stream: DataFrame, changes_root: str, checkpoint: str,
-                      lateness: str = "150 days") -> StreamingQuery:
+                      trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
     """Per-card monthly billing totals kept current as rows stream in.
 
-    State is keyed by (card, month) and watermarked on the month start, so a
-    month's state is dropped once the stream has moved ``lateness`` past it;
-    150 days keeps every row that arrives up to 90 days after its day.
-    Months of undated rows are their own (unwatermarked) group.
+    Every micro-batch is totalled on its own and stored under its batch id;
+    ``read_card_month_totals`` adds the batches up.  No state is kept between
+    batches, so a row counts however late it lands.
     """
-    clean = clean_transactions(stream).withColumn(
-        "_month_start", F.to_timestamp(F.trunc("TXN_DATE", "month")))
-    updates = (clean.withWatermark("_month_start", lateness)
-               .groupBy("CUST_CC_NO", F.col("TXN_MONTH").alias("month"), "_month_start")
-               .agg(F.count(F.lit(1)).alias("transaction_count"),
-                    F.sum(cents("TRANSACTION_VALUE")).cast("double").alias("total_value"))
-               .drop("_month_start"))
-    return _start_changelog(updates, changes_root, checkpoint)
+    write = _changelog(changes_root)
+
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        parts = (clean_transactions(batch).groupBy("CUST_CC_NO", F.col("TXN_MONTH").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("transaction_count"),
+                      F.sum(cents("TRANSACTION_VALUE")).cast("decimal(38,2)").alias("cents")))
+        write(parts, batch_id)
+
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(write_totals).trigger(**trigger).start())
+
+
+def read_card_month_totals(spark: SparkSession, changes_root: str) -> DataFrame:
+    """Current totals of ``card_month_totals``."""
+    return (read_sink(spark, changes_root, CARD_MONTH_PARTS).groupBy("CUST_CC_NO", "month")
+            .agg(F.sum("transaction_count").alias("transaction_count"),
+                 F.sum("cents").cast("double").alias("total_value")))
 
 
 FEED_SCHEMA_ORDER = ["CUST_CC_NO", "TIMEID", "CUST_SSN", "BRANCH_CODE", "TRANSACTION_TYPE",
                      "TRANSACTION_VALUE", "TRANSACTION_ID", "RECEIVED_AT"]
 
 
-def first_arrivals(stream: DataFrame, changes_root: str, checkpoint: str) -> StreamingQuery:
+def first_arrivals(stream: DataFrame, changes_root: str, checkpoint: str,
+                   trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
     """Keep the first arrival of every transaction id, dropping re-sends.
 
     The state holds, per id, the smallest (RECEIVED_AT, other columns) seen so
@@ -146,7 +164,7 @@ def first_arrivals(stream: DataFrame, changes_root: str, checkpoint: str) -> Str
                .groupBy("TRANSACTION_ID").agg(first.alias("_first"))
                .select(*[F.col("TRANSACTION_ID") if c == "TRANSACTION_ID" else F.col(f"_first.{c}").alias(c)
                          for c in FEED_SCHEMA_ORDER]))
-    return _start_changelog(updates, changes_root, checkpoint)
+    return _start_changelog(updates, changes_root, checkpoint, trigger)
 
 
 EMAIL_WINNER_SCHEMA = T.StructType([
@@ -154,7 +172,8 @@ EMAIL_WINNER_SCHEMA = T.StructType([
     T.StructField("CUST_EMAIL", T.StringType())])
 
 
-def email_winners(stream: DataFrame, changes_root: str, checkpoint: str) -> StreamingQuery:
+def email_winners(stream: DataFrame, changes_root: str, checkpoint: str,
+                  trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
     """Per SSN, the change with the highest sequence number seen so far.
 
     A lower sequence arriving after a higher one never wins; repeats change
@@ -164,7 +183,7 @@ def email_winners(stream: DataFrame, changes_root: str, checkpoint: str) -> Stre
                .agg(F.max(F.struct("change_seq", "CUST_EMAIL")).alias("_w"))
                .select("SSN", F.col("_w.change_seq").alias("change_seq"),
                        F.col("_w.CUST_EMAIL").alias("CUST_EMAIL")))
-    return _start_changelog(updates, changes_root, checkpoint)
+    return _start_changelog(updates, changes_root, checkpoint, trigger)
 
 
 def email_snapshot(spark: SparkSession, customers: DataFrame, changes_root: str) -> DataFrame:
@@ -180,7 +199,7 @@ BRANCH_DAY_SCHEMA = T.StructType([
 
 
 def branch_daily_totals(stream: DataFrame, sink_path: str, checkpoint: str,
-                        lateness: str = "2 days") -> StreamingQuery:
+                        lateness: str = "2 days", trigger: Mapping = AVAILABLE_NOW) -> StreamingQuery:
     """Daily totals per branch, each emitted once when the day is final.
 
     A day is final when the watermark (latest transaction day seen minus
@@ -197,7 +216,7 @@ def branch_daily_totals(stream: DataFrame, sink_path: str, checkpoint: str,
                      "transaction_count", "total_value"))
     return (daily.writeStream.format("parquet").option("path", sink_path)
             .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 CLEAN_TXN_SCHEMA = T.StructType(

@@ -118,4 +118,4 @@ def test_ingest_twice_adds_nothing(spark, odd_dir):
     loaded = first.select("Application_ID").subtract(stored_before)
     assert loaded.join(quarantine, "Application_ID").count() == 0
     statuses = spark.read.parquet(f"{reports}/endpoint_status")
-    assert statuses.count() == 2 * f.raw("loan_responses").count()
+    assert statuses.count() == f.raw("loan_responses").count()

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import tempfile
 import uuid
 
+from cardlake.plans.warehouse import FEED_SCHEMAS, TABLE_NAMES, load_warehouse, read_declared
 from cardlake.schemas import CUSTOMER_JSON_DECLARED
 from cardlake.sources.http import fetch_endpoints, http_fetcher
 from cardlake.sources.jdbc import export_tables, read_jdbc
-from cardlake.sources.json_files import read_json_inferred, read_json_typed
+from cardlake.sources.json_files import read_json_inferred, read_json_typed, write_json_lines
 
 
 def test_typed_json_nulls_only_the_bad_field(spark):
@@ -62,3 +64,20 @@ def test_fetch_reports_status_per_url(spark):
     assert out[f"file://{folder}/missing.json"].status_code == 404
     unreachable = out["http://127.0.0.1:9/loans"]
     assert unreachable.status_code is None and unreachable.error
+
+
+def test_long_bodies_arrive_whole():
+    body = "0123456789" * (7 << 20)
+    url = "data:text/plain;base64," + base64.b64encode(body.encode()).decode()
+    assert http_fetcher()(url) == (200, body, None)
+
+
+def test_json_feeds_load_like_parquet_ones(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="load-")
+    for name in FEED_SCHEMAS:
+        write_json_lines(read_declared(spark, small_dir, name), f"{base}/{name}.json")
+    load_warehouse(spark, base, f"{base}/from-json", file_format="json")
+    load_warehouse(spark, small_dir, f"{base}/from-parquet")
+    for table in TABLE_NAMES:
+        one, other = (spark.read.parquet(f"{base}/{source}/{table}") for source in ("from-json", "from-parquet"))
+        assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()

@@ -43,13 +43,25 @@ def test_restarts_keep_every_row_once_and_late_rows_count(spark):
     expected = clean_transactions(everything)
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
 
-    totals = S.latest_from_changelog(spark, changes, ["CUST_CC_NO", "month"], S.CARD_MONTH_SCHEMA)
+    totals = S.read_card_month_totals(spark, changes)
     batch = billing_run(clean_transactions(everything))
     assert totals.exceptAll(batch).count() == 0 and batch.exceptAll(totals).count() == 0
     january = totals.filter("month = 202001").first()
     assert january.transaction_count == 3 and january.total_value == 22.52
 
 
+def test_card_totals_keep_rows_after_a_future_date_and_very_late_ones(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    landing, changes, ckpt = f"{base}/landing", f"{base}/changes", f"{base}/ckpt"
+    for rows in ([_rows("20200110", dt.datetime(2020, 1, 10), 1, 2.0), _rows("20231231", dt.datetime(2020, 1, 10), 2, 1.0)],
+                 [_rows("20200120", dt.datetime(2020, 1, 20), 3, 4.0)],
+                 [_rows("20200121", dt.datetime(2020, 8, 8), 4, 8.0)]):
+        _land(spark, rows, landing)
+        S.run_available(S.card_month_totals(S.feed_stream(spark, landing), changes, ckpt))
+    got = {r.month: (r.transaction_count, r.total_value) for r in S.read_card_month_totals(spark, changes).collect()}
+    assert got == {202001: (3, 14.0), 202312: (1, 1.0)}
+
+
 def test_first_arrival_wins_whatever_the_batch_order(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     landing, changes, ckpt = f"{base}/landing", f"{base}/changes", f"{base}/ckpt"
