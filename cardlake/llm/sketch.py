@@ -17,7 +17,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 
 SEGMENT_BITS = 21
-FLUSH_KEYS = 2_000_000
+FLUSH_KEYS = 1_000_000
 PARTIAL_SCHEMA = "segment int, cells binary"
 
 

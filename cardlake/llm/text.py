@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
-PIECE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
 _TABLES: dict[str, np.ndarray] = {}
