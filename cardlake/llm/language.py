@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.config import stored
+from cardlake.llm.text import return_memory
 
 BUCKETS = 4096
 LENGTHS = 24
@@ -151,6 +152,7 @@ def language_of(model: Broadcast, text: Column, slack: float = 0.5) -> Column:
                 least = slack * known["lowest"][best, _length_class(counts[has_letter])]
                 accepted[has_letter] = (score[has_letter] >= least) | (counts[has_letter].sum(axis=1) < SHORT)
             found.append(pd.DataFrame({"lang": lang, "score": score, "accepted": accepted}))
+        return_memory()
         return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"lang": [], "score": [], "accepted": []})
 
     return F.pandas_udf(predict, "lang string, score double, accepted boolean")(text)

@@ -26,7 +26,7 @@ from cardlake.operators.components import connected_components
 
 SHINGLE = 5
 BLOCK = 1024
-COLUMNS_AT_ONCE = 4096
+COLUMNS_AT_ONCE = 1024
 
 SETS_SCHEMA = "doc_id long, n_shingles long, content long, n_unique long, shingles binary"
 PREFIX_SCHEMA = "content long, doc_id long, prefix_group long, prefix array<long>"

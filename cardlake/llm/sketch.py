@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 
+from cardlake.llm.text import return_memory
+
 SEGMENT_BITS = 21
 FLUSH_KEYS = 1_000_000
 PARTIAL_SCHEMA = "segment int, cells binary"
@@ -86,6 +88,8 @@ def _sketch(df: DataFrame, keys: Keys, rows: int, width_bits: int, whole: bool)
                 held = []
         if held:
             yield from _partial(np.concatenate(held), rows, width_bits, whole)
+        held = []
+        return_memory()
 
     merged = (df.mapInArrow(partials, PARTIAL_SCHEMA)
               .repartition("segment").sortWithinPartitions("segment")

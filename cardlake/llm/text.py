@@ -8,6 +8,7 @@ of its bytes' values, so no Python object is made per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -46,6 +47,13 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), bounds
 
 
+def return_memory() -> None:
+    """Give freed memory back to the machine: Python workers outlive their tasks, and what they hold counts for the executor."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches cut between rows so that each holds about ``size`` bytes of text, or one longer row."""
     for batch in batches:
@@ -57,6 +65,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES
             stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
+    return_memory()
 
 
 def _separators(data: np.ndarray) -> np.ndarray:
