@@ -11,8 +11,9 @@ from cardlake.llm.shingles import BLANKS, bound, ngrams, word_hashes
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-# Measure: how far above the upper quartile a text may lie at least, whatever the spread of its group.
-MARGINS = {"symbols_per_word": 1.0, "repeated_line_share": 0.5, "chars_per_word": 10.0}
+# Measure: how far above the upper quartile a text may lie at least, where its group hardly spreads.  Most prose
+# has no symbols at all; a good text of three lines may repeat one; word lengths vary by chance in short texts.
+MARGINS = {"symbols_per_word": 0.1, "repeated_line_share": 0.5, "chars_per_word": 1.0}
 
 
 def _covered_words(windows: Column) -> Column:

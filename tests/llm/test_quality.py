@@ -38,5 +38,16 @@ def test_measures_and_verdicts(spark):
     assert dropped == {106}
 
 
+def test_symbols_are_judged_by_what_is_usual_in_the_group(spark):
+    rng = random.Random(7)
+    words = lambda n: [rng.choice("abcdefgh") * 4 + str(rng.randrange(100, 999)) for _ in range(n)]
+    menu = lambda every: " ".join(w + " |" * (i % every == 0) for i, w in enumerate(words(60)))
+    rows = [(i, " ".join(words(40)), "prose") for i in range(40)] + [(100 + i, menu(2 + i % 5), "tables") for i in range(40)]
+    rows += [(200, menu(2), "prose"), (201, menu(3), "prose"), (202, " ".join(w + " | | |" for w in words(60)), "tables"),
+             (203, " ".join(w * 2 for w in words(60)), "prose")]
+    docs = spark.createDataFrame([(i, t, "en", s) for i, t, s in rows], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in judge_quality(docs).collect() if not r.kept} == {200, 201, 202, 203}
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).collect() == []
