@@ -31,10 +31,25 @@ def unshared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one of its rows."""
-    groups = near_duplicate_groups(docs).filter(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias("_copy"))
-    copies = stored(groups.distinct(), "pipeline")
-    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left").filter("_copy is null").select(docs.columns)
+    """Keep one row of each group of near copies: of those with the smallest id, or of all if none has an id.
+
+    Rows are told apart by id and text together.  So a row that was landed twice
+    is kept once, different texts with the same id are judged each on its own,
+    and rows without an id are compared like all others.  Texts without a word
+    have no near copies; only their repeated rows are dropped.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicate_groups(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    counted = docs.select("doc_id", row.alias("_row")).groupBy("doc_id", "_row").agg(F.count(F.lit(1)).alias("_n"))
+    members = stored(counted.join(stored(groups.distinct(), "pipeline"), "_row"), "pipeline")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    chosen = stored(members.groupBy("component_id").agg(first.alias("_first")).select(F.col("_first._row").alias("_chosen")), "pipeline")
+    marked = stored(members.join(chosen, F.col("_row") == F.col("_chosen"), "left").filter("_chosen is null or _n > 1")
+                    .select("_row", "_chosen"), "pipeline")
+    single = docs.join(marked, row == F.col("_row"), "left").filter("_row is null").select(docs.columns)
+    repeated = (docs.join(marked.filter("_chosen is not null"), row == F.col("_row"))
+                .groupBy("_row").agg(F.min(F.struct(*docs.columns)).alias("_doc")).select("_doc.*"))
+    return single.unionByName(repeated)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
