@@ -9,15 +9,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.config import work_path
+from cardlake.llm.archives import read_archive, write_archive
 from cardlake.llm.chat import format_conversations, read_turns, unescape
 from cardlake.llm.credentials import LEARNED, find_secrets
 from cardlake.llm.decontamination import find_benchmark_items
 from cardlake.llm.language import fit_languages, language_of
 from cardlake.llm.lines import drop_repeated_lines
+from cardlake.llm.manifest import FIELDS, fold_proof, leaf_digest, merkle_proofs, proof_digest
 from cardlake.llm.near_duplicates import near_duplicate_groups
 from cardlake.llm.packing import pack_pieces, token_pieces
 from cardlake.llm.passages import remove_repeated_passages
 from cardlake.llm.quality import judge_quality
+from cardlake.llm.resampling import resample
 from cardlake.llm.token_counts import recount_tokens
 
 TOKENIZER = "word_bpe_49k.json"
@@ -110,3 +114,24 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 def revised_token_counts(revisions: DataFrame) -> DataFrame:
     """Token counts of each document before and after its edits."""
     return recount_tokens(revisions, tokenizer_path(RANKS)).drop("text")
+
+
+def received_documents(documents: DataFrame) -> DataFrame:
+    """The manifest of ``documents``, and whether the texts that were ``received`` belong to it."""
+    sent = [F.col(c) for c in FIELDS]
+    leaves = documents.select("doc_id", "lang", leaf_digest(sent).alias("leaf"),
+                              leaf_digest([*sent[:-1], F.col("received")]).alias("received_leaf"))
+    found = merkle_proofs(leaves).select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+                                         fold_proof(F.col("received_leaf"), F.col("proof")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives, as they are read back from them."""
+    index = write_archive(_table(spark, data_dir, "pages"), work_path(spark, "archive"))
+    return read_archive(index, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark's texts, and every document's score."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
