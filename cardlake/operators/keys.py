@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlake import params
 from cardlake.operators.cleaning import CLEANED_BRANCHES_SQL, CLEANED_CUSTOMERS_SQL
+from cardlake.schemas import CLEAN_TXN_COLUMNS
 
 _LONG_MAX = 9_223_372_036_854_775_807
 
@@ -65,6 +66,19 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], ts_col: str) -> DataFrame
     return first_per_key(df, keys, [newest_first(ts_col)], ties)
 
 
+def latest_transaction_versions(rows: DataFrame, *within: str) -> DataFrame:
+    """Per TRANSACTION_ID: latest RECEIVED_AT, then largest value, then smallest row.
+
+    With further columns ``within``, one row for each id and their values.
+    """
+    keyed = rows.filter(F.col("TRANSACTION_ID").isNotNull()).select(*CLEAN_TXN_COLUMNS, *within)
+    value_desc = F.coalesce(-F.col("TRANSACTION_VALUE"), F.lit(float("inf")))
+    ties = [c for c in CLEAN_TXN_COLUMNS
+            if c not in ("TRANSACTION_ID", "RECEIVED_AT", "TRANSACTION_VALUE")]
+    return first_per_key(keyed, ["TRANSACTION_ID", *within],
+                         [newest_first("RECEIVED_AT"), value_desc], ties)
+
+
 def current_customers(customers: DataFrame) -> DataFrame:
     """The current record of every non-NULL SSN of cleaned customers."""
     return newest_per_key(customers.filter(F.col("SSN").isNotNull()), ["SSN"], "LAST_UPDATED")
