@@ -7,6 +7,8 @@ checkpoint folder (``spark.checkpoint.dir``), one fresh folder per run.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cardlake import params
 from cardlake.config import work_path
 from cardlake.operators import (
     analytics,
+    branches as branch_ops,
     customers as cust_ops,
     distributions,
     enrichment,
@@ -23,10 +26,16 @@ from cardlake.operators import (
     rollups,
     transactions as txn_ops,
 )
+from cardlake.operators.churn import customer_churn
+from cardlake.operators.extracts import analyst_extract
 from cardlake.operators.keys import customer_details
+from cardlake.operators.replaced_cards import card_reissue_spend
 from cardlake.plans import warehouse
 from cardlake.plans.feedset import FeedSet
+from cardlake.plans.month_end import close_months
+from cardlake.plans.nightly import load_nights
 from cardlake.schemas import CLEAN_CUSTOMER_COLUMNS, LOAN_TABLE
+from cardlake.sources.jdbc import export_tables
 
 DEFAULT_ZIP = params.ZIP_CODE
 DEFAULT_MONTH = (params.YEAR, params.MONTH)
@@ -57,8 +66,20 @@ def load_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_warehouse_from_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same load from JSON Lines feeds (``<feed>.json``)."""
-    return warehouse.load_warehouse(spark, data_dir, work_path(spark, "warehouse"), file_format="json")
+    """The same load from JSON Lines feeds (``<feed>.json``); all rows of the three stored tables.
+
+    If ``spark.cardlake.jdbc.url`` names a database, its tables are replaced too.
+    """
+    target = work_path(spark, "warehouse")
+    warehouse.load_warehouse(spark, data_dir, target, file_format="json")
+    if url := spark.conf.get("spark.cardlake.jdbc.url", None):
+        export_tables(spark, warehouse.stored_tables(spark, target), url)
+    return warehouse.read_warehouse(spark, target)
+
+
+def nightly_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all nights of the feed into a fresh table; what each one added or corrected."""
+    return load_nights(spark, work_path(spark, "nightly"), FeedSet(spark, data_dir).transactions)
 
 
 def export_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +161,21 @@ def busy_branches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.busy_branches(FeedSet(spark, data_dir).transactions)
 
 
+def month_end_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close all months of the feed in a fresh ledger."""
+    return close_months(spark, work_path(spark, "ledger"), FeedSet(spark, data_dir).transactions)
+
+
+def branch_closure_options_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = FeedSet(spark, data_dir)
+    return branch_ops.branch_closure_options(f.transactions, f.branches)
+
+
+def branch_hours_heatmap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = FeedSet(spark, data_dir)
+    return branch_ops.branch_hours_heatmap(f.transactions, f.raw("terminal_log"))
+
+
 # ------------------------------------------------------- distributions
 
 def distinct_customers_per_branch_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,6 +430,10 @@ def loan_approval_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return loan_approval_model(FeedSet(spark, data_dir).raw("loan_store"))
 
 
+def customer_churn_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_churn(FeedSet(spark, data_dir).transactions)
+
+
 def customer_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardlake.operators.models import customer_segments
     return customer_segments(FeedSet(spark, data_dir).transactions)
@@ -416,3 +456,18 @@ def refund_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.arrival_delay_profile(FeedSet(spark, data_dir).transactions)
+
+
+def card_reissue_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = FeedSet(spark, data_dir)
+    return card_reissue_spend(f.transactions, f.customers)
+
+
+def analyst_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract under the secret in ``spark.cardlake.extract.secret``.
+
+    Without that setting, the tokens of this extract match no other one's.
+    """
+    f = FeedSet(spark, data_dir)
+    secret = spark.conf.get("spark.cardlake.extract.secret", None) or secrets.token_hex(32)
+    return analyst_extract(f.transactions, f.customers, secret)

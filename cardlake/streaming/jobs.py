@@ -204,15 +204,16 @@ def branch_daily_totals(stream: DataFrame, sink_path: str, checkpoint: str,
 
     A day is final when the watermark (latest transaction day seen minus
     ``lateness``) passes its end; rows arriving later than that are dropped.
-    Append mode writes each finished (branch, day) exactly once.
+    Append mode writes each finished (branch, day) exactly once.  Days are those
+    of ``TXN_DATE`` in any session time zone.
     """
     clean = (clean_transactions(stream).filter(F.col("TXN_DATE").isNotNull())
-             .withColumn("_event", F.to_timestamp("TXN_DATE")))
+             .withColumn("_event", F.timestamp_seconds(F.unix_date("TXN_DATE").cast("long") * 86_400)))
     daily = (clean.withWatermark("_event", lateness)
              .groupBy(F.window("_event", "1 day"), "BRANCH_CODE")
              .agg(F.count(F.lit(1)).alias("transaction_count"),
                   F.sum(cents("TRANSACTION_VALUE")).cast("double").alias("total_value"))
-             .select("BRANCH_CODE", F.to_date(F.col("window.start")).alias("day"),
+             .select("BRANCH_CODE", utc_date("window.start").alias("day"),
                      "transaction_count", "total_value"))
     return (daily.writeStream.format("parquet").option("path", sink_path)
             .option("checkpointLocation", checkpoint).outputMode("append")

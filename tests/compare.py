@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 FEED_TABLES = ("branch_feed", "customer_feed", "card_txn_feed", "loan_responses", "loan_store",
-               "email_updates", "statement_requests")
+               "email_updates", "statement_requests", "terminal_log")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

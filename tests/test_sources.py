@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 
+from cardlake.operators.cleaning import clean_branches
 from cardlake.plans.warehouse import FEED_SCHEMAS, TABLE_NAMES, load_warehouse, read_declared
 from cardlake.schemas import CUSTOMER_JSON_DECLARED
 from cardlake.sources.http import fetch_endpoints, http_fetcher
@@ -81,3 +82,13 @@ def test_json_feeds_load_like_parquet_ones(spark, small_dir):
     for table in TABLE_NAMES:
         one, other = (spark.read.parquet(f"{base}/{source}/{table}") for source in ("from-json", "from-parquet"))
         assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()
+
+
+def test_json_numbers_may_be_quoted_and_text_may_not(spark, tmp_path):
+    # A made-up branch, sent twice in different notations.
+    sent = ['{"BRANCH_CODE":12,"BRANCH_ZIP":55044,"BRANCH_PHONE":1234565276,"LAST_UPDATED":"2018-04-18T16:51:47.000-04:00"}',
+            '{"BRANCH_CODE":"12","BRANCH_ZIP":"55044","BRANCH_PHONE":"1234565276","LAST_UPDATED":"2018-04-18T16:51:47.000-04:00"}']
+    (tmp_path / "branch_feed.json").write_text("\n".join(sent))
+    one, other = clean_branches(read_declared(spark, str(tmp_path), "branch_feed", "json")).collect()
+    assert one == other and (one.BRANCH_CODE, one.BRANCH_ZIP, one.BRANCH_PHONE) == (12, 55044, "(123)456-5276")
+    assert one.LAST_UPDATED is not None

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from cardlake.operators.cleaning import clean_transactions
 from cardlake.operators.transactions import billing_run
 from cardlake.schemas import TXN_FEED
@@ -90,7 +92,14 @@ def test_lower_sequence_never_overwrites(spark):
     assert [(w.SSN, w.CUST_EMAIL) for w in winners] == [(1, "new@example.com")]
 
 
-def test_daily_totals_are_final_and_drop_rows_past_the_allowance(spark):
+@pytest.fixture(params=["UTC", "America/New_York", "Asia/Tokyo"])
+def session_zone(spark, request):
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_daily_totals_are_final_and_drop_rows_past_the_allowance(spark, session_zone):
     base = tempfile.mkdtemp(prefix="stream-")
     landing, sink, ckpt = f"{base}/landing", f"{base}/sink", f"{base}/ckpt"
     _land(spark, [_rows("20200101", dt.datetime(2020, 1, 1, 12), 1, 1.0),
