@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -23,20 +24,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.config import stored
-from cardlake.llm.text import slices
+from cardlake.llm.text import slices, split_words, text_buffers
 
-MAX_WORDS = 250_000
-WORDS_A_CALL = 64
+SLOT_BITS, SLOT_TOKENS = 20, 6
+WORDS_A_CALL = 5000
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+PLACED_SCHEMA = "_row long, _length long, sequence_id long, offset long, _fill long"
 PLACES_SCHEMA = "problem long, island int, bins array<int>, n_bins int, rows array<long>, lengths array<int>"
 
 
+def _byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, others from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class WordTokenizer:
-    """Token ids of whole texts, for tokenizers that never join characters across white space.
+    """Token ids of whole columns, for byte-level tokenizers that end words with ``</w>`` and drop white space.
 
-    Every distinct word is encoded once and then looked up.  Words made of
-    letters, but for a last comma or full stop, are encoded many at a time:
-    each ends at the first token that closes a word.
+    White space separates words, so each word's tokens can be looked up.  The
+    table has a fixed size: a word's hash gives its slot, where newer words
+    replace older ones.  Words of letters, but for a last comma or full stop, are
+    encoded by tiktoken from the same vocabulary, with a space for the word's end;
+    all others by the tokenizer itself.
 
     Tasks that run in the same Python worker share the words of a broadcast tokenizer.
     """
@@ -44,85 +55,98 @@ class WordTokenizer:
     def __init__(self, definition: str):
         # Spark keeps all cores busy; the library's waiting threads would only use them up.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
-        size = self.tokenizer.get_vocab_size()
-        self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
+        letters, ranks = _byte_alphabet(), {}
+        for token, i in json.loads(definition)["model"]["vocab"].items():
+            core = token.removesuffix("</w>")
+            if all(c in letters for c in core):
+                ranks[bytes(letters[c] for c in core) + (b" " if core != token else b"")] = i
+        self.plain = tiktoken.Encoding("words", pat_str=r"\S+ ?", mergeable_ranks=ranks, special_tokens={})
+        self.closes = np.zeros(max(ranks.values()) + 1, bool)
+        self.closes[[i for token, i in ranks.items() if token.endswith(b" ")]] = True
         self.marks = {mark: ids[0] for mark in ",." if len(ids := self.tokenizer.encode(mark, add_special_tokens=False).ids) == 1}
-        self.clear()
+        slots = np.arange(1 << SLOT_BITS, dtype=np.uint64)
+        self.keys = ~slots << np.uint64(64 - SLOT_BITS)
+        self.counts = np.zeros(len(slots), np.int64)
+        self.tokens = np.zeros((len(slots), SLOT_TOKENS), np.uint32)
 
     def __reduce__(self):
         return type(self), (self.definition,)
 
-    def clear(self) -> None:
-        self.index: dict[str, int] = {}
-        self.flat, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words of letters in one array, and how many each has."""
+        parts = [self.plain.encode_to_numpy(" ".join(words[i:i + WORDS_A_CALL]) + " ") for i in range(0, len(words), WORDS_A_CALL)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *parts])
+        return ids, np.diff(np.flatnonzero(self.closes[ids]), prepend=-1)
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in one array, and how many each has."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_others(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
-    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The same for words of letters, many to a call."""
-        ids, _ = self._encode([" ".join(words[i:i + WORDS_A_CALL]) for i in range(0, len(words), WORDS_A_CALL)])
-        counts = np.diff(np.flatnonzero(self.closes[ids]), prepend=-1)
-        return (ids, counts) if len(counts) == len(words) else self._encode(words)
-
-    def _add(self, words: list[str]) -> None:
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any words."""
         plain: dict[str, int] = {}
         others: list[str] = []
         core, mark = np.zeros(len(words), np.int64), np.full(len(words), -1, np.int64)
         for i, word in enumerate(words):
             own = word[:-1] if word[-1:] in self.marks else word
-            if own.isalpha() and own.lower().isalpha():
-                core[i] = plain.setdefault(own.lower() if own.isascii() else own, len(plain))
+            lowered = own.lower() if own.isascii() else self.tokenizer.normalizer.normalize_str(own)
+            if lowered.isalpha():
+                core[i] = plain.setdefault(lowered, len(plain))
                 if own is not word:
                     mark[i] = self.marks[word[-1]]
             else:
                 others.append(word)
                 core[i] = -len(others)
-        parts = self._encode_plain(list(plain)), self._encode(others)
+        parts = self._encode_plain(list(plain)), self._encode_others(others)
         core[core < 0] = len(plain) - 1 - core[core < 0]
         ids, counts = (np.concatenate(part) for part in zip(*parts))
-        starts, marked = np.cumsum(counts) - counts, mark >= 0
-        lengths = counts[core] + marked
-        ends = np.cumsum(lengths)
-        at = np.arange(ends[-1]) + np.repeat(starts[core] - ends + lengths, lengths)
-        found = np.append(ids, np.uint32(0))[np.minimum(at, len(ids))]
-        found[ends[marked] - 1] = mark[marked]
-        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + ends])
-        self.flat = np.concatenate([self.flat, found])
-
-    def learn(self, texts: list[str]) -> None:
-        """Encode the words of many texts that are not known yet, all at once."""
-        if len(self.index) > MAX_WORDS:
-            self.clear()
-        new: set[str] = set()
-        for text in texts:
-            new.update(text.replace("\n", " ").split(" "))
-        new.difference_update(self.index)
-        if new:
-            self._add(list(new))
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of one of the texts that were last learned."""
-        words = text.replace("\n", " ").split(" ")
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        starts, counts = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
-        ends = np.cumsum(counts)
-        return self.flat[np.arange(ends[-1]) + np.repeat(starts - ends + counts, counts)]
+        lengths, ends = counts[core] + (mark >= 0), np.cumsum(counts[core] + (mark >= 0))
+        found = np.append(ids, np.uint32(0))[np.minimum(_runs((np.cumsum(counts) - counts)[core], lengths), len(ids))]
+        found[ends[mark >= 0] - 1] = mark[mark >= 0]
+        return found, lengths
+
+    def _remember(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        short = counts <= SLOT_TOKENS
+        rows = np.zeros((int(short.sum()), SLOT_TOKENS), np.uint32)
+        rows[np.arange(SLOT_TOKENS) < counts[short][:, None]] = ids[np.repeat(short, counts)]
+        slots, first = np.unique(hashes[short] >> np.uint64(64 - SLOT_BITS), return_index=True)
+        self.keys[slots], self.counts[slots], self.tokens[slots] = hashes[short][first], counts[short][first], rows[first]
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all rows in one array, and the bounds of each row's part; a null is an empty text."""
+        words, (data, _) = split_words(column), text_buffers(column)
+        slots = words.hashes >> np.uint64(64 - SLOT_BITS)
+        new = self.keys[slots] != words.hashes
+        hashes, first, which = np.unique(words.hashes[new], return_index=True, return_inverse=True)
+        spans = zip(words.starts[new][first].tolist(), words.ends[new][first].tolist())
+        ids, counts = self._encode_words([data[start:end].tobytes().decode() for start, end in spans])
+
+        lengths, begins = self.counts[slots], slots.astype(np.int64) * SLOT_TOKENS
+        lengths[new], begins[new] = counts[which], (np.cumsum(counts) - counts)[which]
+        places, is_new = _runs(begins, lengths), np.repeat(new, lengths)
+        found = np.empty(len(places), np.uint32)
+        found[is_new], found[~is_new] = ids[places[is_new]], self.tokens.ravel()[places[~is_new]]
+        self._remember(hashes, ids, counts)
+        return found, np.concatenate([[0], np.cumsum(lengths)])[words.bounds]
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers ``start, start + 1, ...`` of every run, one run behind the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
 def _pieces(tokenizer: WordTokenizer, size: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        rows, texts = [], [text or "" for text in batch.column("text").to_pylist()]
-        tokenizer.learn(texts)
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
-            ids = np.append(tokenizer.encode(text), np.uint32(end_id)).astype("<u4")
+        found, bounds = tokenizer.encode(batch.column("text"))
+        rows = []
+        for doc_id, first, last in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
+            ids = np.append(found[first:last], np.uint32(end_id)).astype("<u4")
             rows += [(doc_id, i, start, len(ids[start:start + size]), ids[start:start + size].tobytes())
                      for i, start in enumerate(range(0, len(ids), size))]
         kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
@@ -136,13 +160,13 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, max_tokens: int = 20
     ``ids`` are little-endian unsigned 32-bit numbers.  Only longer documents
     are cut.  A null or empty text consists of ``end_id`` alone; a null
     ``doc_id`` is kept; other columns are ignored.  ``tokenizer_path`` names a
-    definition for the tokenizers library whose tokens end words with ``</w>``
-    and drop white space.
+    definition for the tokenizers library: byte-level, with token numbers in the
+    order of the merges, word ends marked ``</w>``, and white space dropped.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
-    if json.loads(definition)["model"].get("end_of_word_suffix") != "</w>":
-        raise ValueError("the tokenizer must end words with </w>")
+    if json.loads(definition)["model"].get("end_of_word_suffix") != "</w>" or "ByteLevel" not in definition:
+        raise ValueError("the tokenizer must end words with </w> and be byte-level")
     held = documents.sparkSession.sparkContext.broadcast(WordTokenizer(definition))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return docs.mapInArrow(lambda batches: _pieces(held.value, max_tokens, end_id, batches), PIECES_SCHEMA)
@@ -173,43 +197,52 @@ def best_fit(lengths: np.ndarray, order: np.ndarray, size: int, bins: list[list[
     return bins
 
 
+def _fills(lengths: np.ndarray, bins: list[list[int]]) -> list[int]:
+    sizes = lengths.tolist()
+    return [sum([sizes[i] for i in items]) for items in bins]
+
+
 def crossover(lengths: np.ndarray, size: int, receiver: list[list[int]], giver: list[list[int]],
               rng: np.random.Generator) -> list[list[int]]:
-    """``receiver`` with some of ``giver``'s fullest sequences in place of those that hold their pieces."""
-    fill = np.array([lengths[items].sum() for items in giver])
-    fullest = np.argsort(-fill, kind="stable")[:max(1, len(giver) // 2)]
-    chosen = [giver[i] for i in rng.permutation(fullest)[:max(1, len(fullest) // 2)]]
+    """``receiver`` with some of ``giver``'s full sequences in place of those that hold their pieces.
+
+    Sequences of ``receiver`` that are not full are taken apart too.  All
+    displaced pieces are placed again by best fit, roughly the longest first.
+    """
+    full = [items for items, fill in zip(giver, _fills(lengths, giver)) if fill == size]
+    chosen = [full[i] for i in rng.permutation(len(full))[:-(-2 * len(full) // 3)]]
     taken = {item for items in chosen for item in items}
-    kept = [items for items in receiver if taken.isdisjoint(items)]
+    kept = [items for items, fill in zip(receiver, _fills(lengths, receiver)) if fill == size and taken.isdisjoint(items)]
     held = taken.union(*kept)
     displaced = np.array([i for i in range(len(lengths)) if i not in held], np.int64)
-    order = displaced[np.argsort(-lengths[displaced], kind="stable")]
+    order = displaced[np.argsort(-lengths[displaced] * rng.uniform(0.9, 1, len(displaced)), kind="stable")]
     return best_fit(lengths, order, size, [list(items) for items in [*chosen, *kept]])
 
 
 def _cost(lengths: np.ndarray, bins: list[list[int]]) -> tuple[int, int]:
     """Fewer sequences are better, then unevenly filled ones, whose room is in one place."""
-    return len(bins), -sum(int(lengths[items].sum()) ** 2 for items in bins)
+    return len(bins), -sum(fill * fill for fill in _fills(lengths, bins))
+
 
+def evolve(lengths: np.ndarray, size: int, known: list[list[list[int]]], seed: int, population: int = 4,
+           generations: int = 10) -> list[list[int]]:
+    """The best solution after some generations from the ``known`` ones and best fits in random order.
 
-def evolve(lengths: np.ndarray, size: int, known: list[list[list[int]]], seed: int, population: int = 3,
-           generations: int = 4) -> list[list[int]]:
-    """The best solution after some generations from the ``known`` ones and new best-fit ones."""
+    Ends early only with as few sequences as the pieces' total length needs: no solution has fewer.
+    """
     rng = np.random.default_rng(seed)
     least = -(-int(lengths.sum()) // size)
-    solutions = list(known) or [best_fit(lengths, np.argsort(-lengths, kind="stable"), size, [])]
-    if min(map(len, solutions)) == least:
-        return min(solutions, key=len)
+    solutions = list(known)
     while len(solutions) < population:
-        noise = rng.normal(1, 0.15 * len(solutions), len(lengths))
-        solutions.append(best_fit(lengths, np.argsort(-lengths * noise, kind="stable"), size, []))
+        solutions.append(best_fit(lengths, rng.permutation(len(lengths)), size, []))
+    ranked = sorted(((_cost(lengths, bins), bins) for bins in solutions), key=lambda s: s[0])
     for _ in range(generations):
-        solutions.sort(key=lambda bins: _cost(lengths, bins))
-        if len(solutions[0]) == least:
+        if ranked[0][0][0] == least:
             break
-        other = int(rng.integers(1, len(solutions)))
-        solutions[-1] = crossover(lengths, size, solutions[0], solutions[other], rng)
-    return min(solutions, key=lambda bins: _cost(lengths, bins))
+        child = crossover(lengths, size, ranked[0][1], ranked[int(rng.integers(1, len(ranked)))][1], rng)
+        ranked[-1] = _cost(lengths, child), child
+        ranked.sort(key=lambda s: s[0])
+    return ranked[0][1]
 
 
 def _epoch(size: int, epoch: int):
@@ -223,7 +256,7 @@ def _epoch(size: int, epoch: int):
                         order = np.argsort(labels, kind="stable")
                         cuts = np.flatnonzero(np.diff(np.asarray(labels)[order])) + 1
                         known.append([part.tolist() for part in np.split(order, cuts)])
-                best = evolve(lengths, size, known, 2 * row.island + 97 * epoch + row.island % 2)
+                best = evolve(lengths, size, known, 97 * epoch + row.island)
                 labels = np.zeros(len(lengths), np.int32)
                 for i, items in enumerate(best):
                     labels[items] = i
@@ -233,6 +266,34 @@ def _epoch(size: int, epoch: int):
     return run
 
 
+def _places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each piece's sequence, its place behind the earlier pieces there, and how full the sequence is."""
+    for frame in frames:
+        for row in frame.itertuples():
+            labels, sizes = np.asarray(row.bins), np.asarray(row.lengths, np.int64)
+            order = np.argsort(labels, kind="stable")
+            before = np.cumsum(sizes[order]) - sizes[order]
+            first = np.flatnonzero(np.diff(labels[order], prepend=-1))
+            yield pd.DataFrame({"_row": np.asarray(row.rows)[order], "_length": sizes[order], "sequence_id": (row.problem << 24) + labels[order],
+                                "offset": before - np.repeat(before[first], np.diff(first, append=len(order))),
+                                "_fill": np.bincount(labels, sizes)[labels[order]].astype(np.int64)})
+
+
+def _pack(pieces: DataFrame, problems: int, max_tokens: int, islands: int, epochs: int) -> DataFrame:
+    """Places of ``pieces (_row, _length)``, dealt by hash into independent problems."""
+    dealt = (pieces.groupBy(F.pmod(F.xxhash64("_row"), F.lit(problems)).alias("problem"))
+             .agg(F.collect_list(F.struct("_row", F.col("_length").cast("int").alias("_length"))).alias("_pieces"))
+             .select("problem", F.col("_pieces._row").alias("rows"), F.col("_pieces._length").alias("lengths")))
+    state = dealt.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1)))).repartition("problem", "island")
+    state = stored(state.mapInPandas(_epoch(max_tokens, 0), PLACES_SCHEMA), "packing")
+    for epoch in range(1, epochs):
+        guests = state.select("problem", F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"),
+                              F.col("bins").alias("guest"))
+        state = stored(state.join(guests, ["problem", "island"]).mapInPandas(_epoch(max_tokens, epoch), PLACES_SCHEMA), "packing")
+    best = state.groupBy("problem").agg(F.min_by(F.struct("rows", "bins", "lengths"), F.struct("n_bins", "island")).alias("_b"))
+    return stored(best.select("problem", "_b.*").mapInPandas(_places, PLACED_SCHEMA), "packing")
+
+
 def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, islands: int = 2, epochs: int = 2,
                 problem_size: int = 4096) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: where each one lies in a sequence of ``max_tokens``.
@@ -242,40 +303,25 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, islands: int = 2, epo
     own.  Columns named like the two added ones are replaced.
 
     Rows are dealt by hash into problems of about ``problem_size`` pieces,
-    which bounds the memory of a task whatever the input.
+    which bounds the memory of a task whatever the input.  Sequences that are
+    left with room are taken apart, and their pieces packed again together with
+    those of all other problems, until one problem holds them all.
     """
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     rows = stored(pieces.select(*names).withColumn("_at", F.monotonically_increasing_id()), "packing")
-    short = rows.filter(F.col("length") < max_tokens)
-    problems = max(1, round(short.count() / problem_size))
-    dealt = (short.select(F.pmod(F.xxhash64("_at"), F.lit(problems)).alias("problem"),
-                          F.struct(F.col("_at"), F.col("length").cast("int").alias("length")).alias("_piece"))
-             .groupBy("problem").agg(F.collect_list("_piece").alias("_pieces"))
-             .select("problem", F.col("_pieces._at").alias("rows"), F.col("_pieces.length").alias("lengths")))
-    state = dealt.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1)))).repartition("problem", "island")
-    state = stored(state.mapInPandas(_epoch(max_tokens, 0), PLACES_SCHEMA), "packing")
-    for epoch in range(1, epochs):
-        guests = state.select("problem", F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"),
-                              F.col("bins").alias("guest"))
-        state = stored(state.join(guests, ["problem", "island"]).mapInPandas(_epoch(max_tokens, epoch), PLACES_SCHEMA), "packing")
-    best = state.groupBy("problem").agg(F.min_by(F.struct("rows", "bins", "lengths"), F.struct("n_bins", "island")).alias("_b"))
-    offsets = F.pandas_udf(_offsets, "array<int>")
-    placed = (best.select("problem", F.explode(F.arrays_zip("_b.rows", "_b.bins", offsets("_b.bins", "_b.lengths").alias("offsets"))).alias("_p"))
-              .select(F.col("_p.rows").alias("_row"), (F.col("problem") * (1 << 24) + F.col("_p.bins")).alias("sequence_id"),
-                      F.col("_p.offsets").cast("long").alias("offset")))
-    whole = rows.join(stored(placed, "packing"), F.col("_at") == F.col("_row"), "left")
+    left, placed = rows.filter(F.col("length") < max_tokens).select(F.col("_at").alias("_row"), F.col("length").alias("_length")), []
+    count, before = left.count(), None
+    while count:
+        problems = max(1, round(count / problem_size))
+        found = _pack(left, problems, max_tokens, islands, epochs).withColumn("sequence_id", F.col("sequence_id") + (len(placed) << 56))
+        roomy = F.lit(problems > 1) & (F.col("_fill") < max_tokens)
+        left, before = found.filter(roomy).select("_row", "_length"), count
+        count = left.count()
+        if 2 * count > before:  # lengths that hardly ever fill a sequence
+            roomy, count = F.lit(False), 0
+        placed.append(found.filter(~roomy).select("_row", "sequence_id", "offset"))
+    if not placed:
+        return rows.select(*names, (-1 - F.col("_at")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    whole = rows.join(reduce(DataFrame.unionByName, placed), F.col("_at") == F.col("_row"), "left")
     return whole.select(*names, F.coalesce("sequence_id", -1 - F.col("_at")).alias("sequence_id"),
                         F.coalesce("offset", F.lit(0)).cast("long").alias("offset"))
-
-
-def _offsets(bins: pd.Series, lengths: pd.Series) -> pd.Series:
-    """Each piece's place behind the earlier pieces of its sequence."""
-    out = []
-    for labels, sizes in zip(bins, lengths):
-        order = np.argsort(labels, kind="stable")
-        before = np.cumsum(sizes[order]) - sizes[order]
-        first = np.flatnonzero(np.diff(labels[order], prepend=-1))
-        places = np.empty(len(labels), np.int32)
-        places[order] = before - np.repeat(before[first], np.diff(first, append=len(order)))
-        out.append(places)
-    return pd.Series(out)

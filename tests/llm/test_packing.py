@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from cardlake.llm.packing import crossover, pack_pieces, token_pieces
+from cardlake.llm.packing import best_fit, crossover, evolve, pack_pieces, token_pieces
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,16 @@ def test_packing_is_dense_and_gapless(spark):
             assert offset == end
             end += length
         assert end <= 100
-    assert len(sequences) <= sum(lengths) / 100 * 1.01 + 4
+    assert len(sequences) <= -(-sum(lengths) // 100) + 1
+
+
+def test_evolution_needs_fewer_sequences_than_best_fit():
+    # 90 sequences can be filled exactly, but the longest pieces first leave room that nothing fits.
+    lengths = np.repeat([51, 27, 26, 23], [60, 60, 60, 120])
+    decreasing = best_fit(lengths, np.argsort(-lengths, kind="stable"), 100, [])
+    evolved = evolve(lengths, 100, [], seed=0)
+    assert sorted(i for items in evolved for i in items) == list(range(len(lengths)))
+    assert len(evolved) < len(decreasing) == 110
 
 
 def test_crossover_keeps_every_piece_once():
