@@ -6,30 +6,33 @@ sets are sorted alike, from rare to frequent.  Count-min sketches give the
 order: a document with enough shingles of its own has nothing to compare, and a
 passage that many documents share rarely makes two of them candidates.
 Documents with the same prefix and size form one group.  Groups that share a
-prefix shingle are candidates; their members are then compared in blocks.
+prefix shingle and are near enough in size are candidates; their members are
+then compared in blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.config import stored
-from cardlake.llm.sketch import estimated_counts, hash_counts, is_repeated, repeated_hashes
+from cardlake.llm.sketch import SEGMENT_BITS, estimated_counts, hash_counts, is_repeated, repeated_hashes
 from cardlake.llm.text import mix, ngram_hashes, ngram_starts, slices, split_words
 from cardlake.operators.components import connected_components
 
 SHINGLE = 5
 BLOCK = 1024
 COLUMNS_AT_ONCE = 1024
+MAX_SKETCH_BITS, MEMBER_BITS = 30, 26
 
 SETS_SCHEMA = "doc_id long, n_shingles long, content long, n_unique long, shingles binary"
-PREFIX_SCHEMA = "content long, doc_id long, prefix_group long, prefix array<long>"
+PREFIX_SCHEMA = "content long, doc_id long, n_shingles long, prefix_group long, prefix array<long>"
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +82,20 @@ def _describe(bits: np.ndarray, width_bits: int, percent: int, batches: Iterator
             ["doc_id", "n_shingles", "content", "n_unique", "shingles"])
 
 
+def _refine(bits: np.ndarray, width_bits: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_describe`` that can still have a partner once only their own shingles count, without those that none of them shares."""
+    for batch in batches:
+        rows = []
+        for doc_id, size, content, unique, data in zip(*(column.to_pylist() for column in batch.columns)):
+            own = np.frombuffer(data, np.uint64)
+            shared = own[is_repeated(bits, own, 1, width_bits)]
+            unique += len(own) - len(shared)
+            if unique < _prefix_length(size, percent):
+                rows.append((doc_id, size, content, unique, shared.tobytes()))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), batch.schema.types)], batch.schema.names)
+
+
 def _prefixes(counts: np.ndarray, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rarest shingles of each set, as many as its size asks for, and a hash of them and the size."""
     for batch in batches:
@@ -90,9 +107,9 @@ def _prefixes(counts: np.ndarray, percent: int, batches: Iterator[pa.RecordBatch
             rows.append((_total(np.append(prefix, np.uint64(size))), prefix.view(np.int64)))
         if rows:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("content"), batch.column("doc_id"),
+                [batch.column("content"), batch.column("doc_id"), batch.column("n_shingles"),
                  *(pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.list_(pa.int64()))))],
-                ["content", "doc_id", "prefix_group", "prefix"])
+                ["content", "doc_id", "n_shingles", "prefix_group", "prefix"])
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -148,7 +165,43 @@ def _links(percent: int):
     return compare
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = 75, sketch_bits: int = 28) -> DataFrame:
+def _sketch_bits(texts: DataFrame) -> int:
+    """About two cells a word, from the texts' bytes, within the limits of what a task can hold."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max(SEGMENT_BITS, round(math.log2(size / 3 + 1))), MAX_SKETCH_BITS)
+
+
+def _group_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that connect all groups which share a prefix shingle and are near enough in size to match.
+
+    ``entries`` hold ``(shingle, size, prefix_group)``.  Groups of one size are
+    paired with the first of them, and that one with the first of the next
+    smaller size.  If these two sizes are too far apart, so are all across the
+    gap; a shared passage then doesn't join short texts with long ones.
+    """
+    sizes = entries.groupBy("shingle", "size").agg(F.min("prefix_group").alias("a"), F.max("prefix_group").alias("_last"))
+    by_size = Window.partitionBy("shingle").orderBy("size")
+    sizes = sizes.withColumn("b", F.when(100 * F.lag("size").over(by_size) >= percent * F.col("size"), F.lag("a").over(by_size)))
+    sizes = stored(sizes.filter("b is not null or a < _last"), "near")
+    alike = entries.join(sizes.filter("a < _last").select("shingle", "size", "a"), ["shingle", "size"])
+    return alike.select("a", F.col("prefix_group").alias("b")).unionByName(sizes.filter("b is not null").select("a", "b"))
+
+
+def _members(chosen: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` whose keys ``chosen`` holds, and a few others, told apart by a small broadcast table before anything is shuffled."""
+    hashed = lambda df: df.select("*", F.xxhash64(*keys).alias("_key"))
+    twice = lambda batches: (np.repeat(np.asarray(batch.column("_key")).view(np.uint64), 2) for batch in batches)
+    bits, names = repeated_hashes(hashed(chosen).select("_key"), twice, 1, MEMBER_BITS), rows.columns
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = is_repeated(bits.value, np.asarray(batch.column("_key")).view(np.uint64), 1, MEMBER_BITS)
+            yield batch.filter(pa.array(found)).select(names)
+
+    return hashed(rows).mapInArrow(keep, rows.schema)
+
+
+def near_duplicate_groups(documents: DataFrame, percent: int = 75, sketch_bits: int | None = None) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``documents (doc_id, text)``.
 
     Two documents are linked when their shingles overlap by ``percent`` or
@@ -164,9 +217,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, sketch_bits:
     into blocks of 1024 texts whose pairs are compared in separate tasks, each
     of which returns only as many links as connect its texts.
 
-    ``sketch_bits`` sets the sketch's size, ``2**sketch_bits`` bits.  It should
-    have about as many cells as the corpus has words; with fewer, results stay
-    the same but more documents are compared.
+    The sketches that sort out shingles without a partner have ``2**sketch_bits``
+    bits; by default about two for each word, up to ``2**MAX_SKETCH_BITS``.  With
+    fewer, results stay the same but more documents are compared.
     """
     docs = documents.select(F.when(F.col("doc_id").isNotNull(), F.col("text")).alias("text"),
                             F.col("doc_id").cast("long").alias("doc_id"))
@@ -175,25 +228,23 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, sketch_bits:
         for batch in slices(batches, "text"):
             yield shingle_sets(batch.column("text"))[0]
 
+    sketch_bits = sketch_bits or _sketch_bits(docs)
     bits = repeated_hashes(docs.select("text"), shingles, 1, sketch_bits)
     sets = stored(docs.mapInArrow(lambda batches: _describe(bits.value, sketch_bits, percent, batches), SETS_SCHEMA), "near")
 
-    possible = sets.filter("shingles is not null")
-
     def shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for data in batch.column("shingles"):
                 yield np.frombuffer(data.as_buffer(), np.uint64)
 
+    likely = sets.filter("shingles is not null")
+    left = repeated_hashes(likely.select("shingles"), shared_shingles, 1, sketch_bits)
+    possible = likely.mapInArrow(lambda batches: _refine(left.value, sketch_bits, percent, batches), SETS_SCHEMA)
     counts = hash_counts(possible.select("shingles"), shared_shingles)
     prefixes = possible.mapInArrow(lambda batches: _prefixes(counts.value, percent, batches), PREFIX_SCHEMA)
-    contents = stored(prefixes.groupBy("content").agg(F.min("doc_id").alias("holder"), F.first("prefix_group").alias("prefix_group"),
-                                                      F.first("prefix").alias("prefix")), "near")
-    entries = contents.select(F.explode("prefix").alias("shingle"), "prefix_group").distinct()
-    first = stored(entries.groupBy("shingle").agg(F.min("prefix_group").alias("a"), F.max("prefix_group").alias("_last"))
-                   .filter(F.col("a") < F.col("_last")).select("shingle", "a"), "near")
-    pairs = entries.join(first, "shingle").select("a", F.col("prefix_group").alias("b"))
-    candidates = stored(connected_components(pairs), "near")
+    contents = stored(prefixes.groupBy("content").agg(F.min("doc_id").alias("holder"), *[F.first(c).alias(c) for c in ("n_shingles", "prefix_group", "prefix")]), "near")
+    entries = contents.select(F.explode("prefix").alias("shingle"), F.col("n_shingles").alias("size"), "prefix_group").distinct()
+    candidates = stored(connected_components(_group_pairs(entries, percent)), "near")
 
     placed = stored(contents.join(candidates, F.col("prefix_group") == F.col("node"), "left")
                     .select("content", "holder", F.coalesce("component", "prefix_group").alias("candidate")), "near")
@@ -204,7 +255,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, sketch_bits:
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .select("candidate", "content", F.col("holder").alias("doc_id"), "side",
                      F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
-    compared = possible.join(stored(sided, "near"), ["content", "doc_id"])
+    sided = stored(sided, "near")
+    held = _members(sided, possible, ["content", "doc_id"])
+    compared = held.join(sided, ["content", "doc_id"])
     links = connected_components(compared.groupBy("candidate", "low", "high").applyInPandas(_links(percent), "a long, b long"))
 
     linked = stored(links.select(F.col("node").alias("_content"), "component"), "near")

@@ -6,7 +6,7 @@ before it kept.  All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.config import stored
@@ -18,16 +18,29 @@ from cardlake.llm.packing import pack_pieces, token_pieces
 from cardlake.llm.queries import tokenizer_path
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns in one, so that those of a stage never clash with them."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that resemble none of the labelled languages; ``lang`` becomes the predicted one."""
-    found = docs.withColumn("_found", language_of(fit_languages(docs), F.col("text"))).filter("_found.accepted")
-    return found.withColumn("lang", F.col("_found.lang")).select(docs.columns)
+    """Drop documents that resemble none of the labelled languages; ``lang`` becomes the predicted one.
+
+    Texts that are null or have no letter go too.  If no document is labelled,
+    no language is known that a document could differ from, and all stay.
+    """
+    model = fit_languages(docs)
+    if not len(model.value["names"]):
+        return docs
+    found = docs.select(whole_row(docs).alias("doc"), language_of(model, F.col("text")).alias("found")).filter("found.accepted")
+    return found.select(*[(F.col("found.lang") if c == "lang" else F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def unshared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep a line that many documents share in one of them only."""
-    kept = drop_repeated_lines(docs)
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    others = whole_row(docs.drop("text", "n_chars")).alias("doc")
+    kept = drop_repeated_lines(docs.select(others, "doc_id", "text")).withColumn("n_chars", F.char_length("text").cast("long"))
+    return kept.select(*[F.col(c) if c in ("text", "n_chars") else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,17 +51,18 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     and rows without an id are compared like all others.  Texts without a word
     have no near copies; only their repeated rows are dropped.
     """
-    row = F.xxhash64("doc_id", "text")
-    groups = near_duplicate_groups(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    counted = docs.select("doc_id", row.alias("_row")).groupBy("doc_id", "_row").agg(F.count(F.lit(1)).alias("_n"))
-    members = stored(counted.join(stored(groups.distinct(), "pipeline"), "_row"), "pipeline")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
-    chosen = stored(members.groupBy("component_id").agg(first.alias("_first")).select(F.col("_first._row").alias("_chosen")), "pipeline")
-    marked = stored(members.join(chosen, F.col("_row") == F.col("_chosen"), "left").filter("_chosen is null or _n > 1")
-                    .select("_row", "_chosen"), "pipeline")
-    single = docs.join(marked, row == F.col("_row"), "left").filter("_row is null").select(docs.columns)
-    repeated = (docs.join(marked.filter("_chosen is not null"), row == F.col("_row"))
-                .groupBy("_row").agg(F.min(F.struct(*docs.columns)).alias("_doc")).select("_doc.*"))
+    rows = docs.select(whole_row(docs).alias("doc"), "doc_id", F.xxhash64("doc_id", "text").alias("row"))
+    groups = near_duplicate_groups(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")).distinct()
+    groups = stored(groups.select(F.col("doc_id").alias("row"), "component_id"), "pipeline")
+    counted = rows.groupBy("doc_id", "row").agg(F.count(F.lit(1)).alias("n"))
+    members = stored(counted.join(groups, "row"), "pipeline")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    chosen = stored(members.groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias("chosen")), "pipeline")
+    marked = stored(members.join(chosen, F.col("row") == F.col("chosen"), "left").filter("chosen is null or n > 1")
+                    .select(F.col("row").alias("marked"), "chosen"), "pipeline")
+    joined = rows.join(marked, F.col("row") == F.col("marked"), "left")
+    single = joined.filter("marked is null").select("doc.*")
+    repeated = joined.filter("chosen is not null").groupBy("row").agg(F.min_by("doc", F.to_json("doc")).alias("doc")).select("doc.*")
     return single.unionByName(repeated)
 
 
