@@ -26,15 +26,19 @@ from cardlake.operators import (
     rollups,
     transactions as txn_ops,
 )
+from cardlake.operators.card_alerts import cloned_card_alerts
 from cardlake.operators.churn import customer_churn
 from cardlake.operators.extracts import analyst_extract
+from cardlake.operators.fairness import loan_fairness_audit
+from cardlake.operators.key_repair import repair_transaction_keys
 from cardlake.operators.keys import customer_details
 from cardlake.operators.replaced_cards import card_reissue_spend
 from cardlake.plans import warehouse
+from cardlake.plans.erasure import BankTables, requested_ssns
 from cardlake.plans.feedset import FeedSet
 from cardlake.plans.month_end import close_months
 from cardlake.plans.nightly import load_nights
-from cardlake.schemas import CLEAN_CUSTOMER_COLUMNS, LOAN_TABLE
+from cardlake.schemas import CLEAN_CUSTOMER_COLUMNS, CLEAN_TXN_COLUMNS, LOAN_TABLE
 from cardlake.sources.jdbc import export_tables
 
 DEFAULT_ZIP = params.ZIP_CODE
@@ -471,3 +475,30 @@ def analyst_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     f = FeedSet(spark, data_dir)
     secret = spark.conf.get("spark.cardlake.extract.secret", None) or secrets.token_hex(32)
     return analyst_extract(f.transactions, f.customers, secret)
+
+
+def cloned_card_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    f = FeedSet(spark, data_dir)
+    return cloned_card_alerts(f.transactions, f.raw("terminal_log"), f.branches)
+
+
+def loan_fairness_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loan_fairness_audit(FeedSet(spark, data_dir).raw("loan_store"))
+
+
+def repair_transaction_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired transactions, stored by month."""
+    f = FeedSet(spark, data_dir)
+    path = work_path(spark, "repaired-transactions")
+    (repair_transaction_keys(f.transactions, f.raw("customer_feed")).hint("rebalance", "TXN_MONTH")
+     .write.partitionBy("TXN_MONTH").parquet(path))
+    return spark.read.parquet(path).select(*CLEAN_TXN_COLUMNS, "repaired")
+
+
+def erase_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store customers and transactions, erase all customers who asked for a statement, and return what is left of the transactions."""
+    f = FeedSet(spark, data_dir)
+    tables = BankTables(spark, work_path(spark, "bank"), f.customers, f.transactions)
+    tables.load(f.customers, f.transactions)
+    tables.erase(requested_ssns(f.raw("statement_requests")))
+    return tables.txns.read()

@@ -11,6 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has made."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Manifest(NamedTuple):
     """``parts`` maps each part's name to its folder; ``info`` holds what a job needs to go on from there."""
 
@@ -34,6 +40,7 @@ class PartTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._written: set[str] = set()
         self._files = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _names(self, folder: str) -> list[str]:
@@ -73,8 +80,23 @@ class PartTable:
         kept = {name: place for name, place in old.parts.items() if name not in parts}
         new = Manifest(old.version + 1, kept | written, old.info | (info or {}))
         self._commit(new)
+        self._written |= {*written.values(), f"manifest-{new.version:08d}.json"}
         return new
 
+    def drop_replaced(self) -> list[str]:
+        """Delete the replaced parts that this object has written; the versions that need them can't be read any more.
+
+        Returns the folders of replaced parts that others have written.
+        """
+        current = self.manifest()
+        needed = {*current.parts.values(), f"manifest-{current.version:08d}.json"}
+        for name in self._written - needed:
+            delete_folder(self.spark, f"{self.root}/{name}")
+        self._written &= needed
+        parts = [f"{folder}/{part}" for folder in self._names(self.root) if folder.startswith("data-")
+                 for part in self._names(f"{self.root}/{folder}") if part.startswith("_part=")]
+        return [f"{self.root}/{part}" for part in parts if part not in needed]
+
     def _commit(self, manifest: Manifest) -> None:
         target = self._path(f"{self.root}/manifest-{manifest.version:08d}.json")
         draft = self._path(f"{self.root}/.draft-{uuid.uuid4().hex}")
