@@ -11,9 +11,10 @@ from cardlake.llm.shingles import BLANKS, bound, ngrams, word_hashes
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-# Measure: how far above the upper quartile a text may lie at least, where its group hardly spreads.  Most prose
-# has no symbols at all; a good text of three lines may repeat one; word lengths vary by chance in short texts.
-MARGINS = {"symbols_per_word": 0.1, "repeated_line_share": 0.5, "chars_per_word": 1.0}
+# Ratio: what it counts, and of what.
+RATIOS = {"symbols_per_word": ("n_symbols", "n_words"), "repeated_line_share": ("n_dup_lines", "n_lines"), "chars_per_word": ("word_chars", "n_words")}
+# So many symbols, repeated lines or characters above a limit can be chance in a short text.
+CHANCE = 2
 
 
 def _covered_words(windows: Column) -> Column:
@@ -49,36 +50,34 @@ def text_measures(documents: DataFrame) -> DataFrame:
                          bound(ngrams(F.col("_w"), WINDOW), _covered_words).alias("n_repeat_words"))
 
 
-def judge_quality(documents: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, spread: float = 3.0) -> DataFrame:
+def judge_quality(documents: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, spread: float = 4.0) -> DataFrame:
     """``text_measures`` of every row with ``base_failed`` and ``kept``.
 
     ``base_failed`` texts have fewer than ``min_words`` words or more than
     ``max_repeat_percent`` percent of repeated words.  The others are compared
     with their language and source: a text is dropped if one of its ratios
-    exceeds the group's upper quartile by ``spread`` times the distance between
-    the quartiles, and by the ratio's margin at least.  The quartiles come from
-    KLL sketches, merged over all texts of the group that pass the base rules;
-    null languages and sources form groups of their own.  Columns other than
-    ``doc_id``, ``text``, ``lang`` and ``source`` are ignored.
+    exceeds the group's upper quartile by more than ``spread`` times the distance
+    between the quartiles.  Where the quartiles are equal, as for symbols in
+    prose, the group's 90th percentile and its distance to them take their place.
+    The quantiles come from KLL sketches, merged over all texts of the group that
+    pass the base rules; null languages and sources form groups of their own.
+    Columns other than ``doc_id``, ``text``, ``lang`` and ``source`` are ignored.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    count = F.greatest("n_words", F.lit(1))
     measured = stored(text_measures(documents).select(
-        "*", failed.alias("base_failed"), (F.col("n_symbols") / count).alias("symbols_per_word"),
-        (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias("repeated_line_share"),
-        (F.col("word_chars") / count).alias("chars_per_word")), "quality")
+        "*", failed.alias("base_failed"), *[(F.col(n) / F.greatest(of, F.lit(1))).alias(name) for name, (n, of) in RATIOS.items()]), "quality")
     sketches = (measured.filter(~F.col("base_failed")).groupBy("lang", "source")
-                .agg(*[F.kll_sketch_agg_double(name).alias(name) for name in MARGINS]))
+                .agg(*[F.kll_sketch_agg_double(name).alias(name) for name in RATIOS]))
 
-    def limit(name: str, margin: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(spread * (high - low), F.lit(margin))).alias(f"_{name}")
+    def limit(name: str) -> Column:
+        low, high, upper = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75, 0.9))
+        return F.when(high > low, high + spread * (high - low)).otherwise(upper + spread * (upper - high)).alias(f"_{name}")
 
     limits = sketches.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-                             *[limit(name, margin) for name, margin in MARGINS.items()])
+                             *[limit(name) for name in RATIOS])
     joined = measured.join(stored(limits, "quality"), F.col("lang").eqNullSafe(F.col("_lang"))
                            & F.col("source").eqNullSafe(F.col("_source")), "left")
     usual = F.lit(True)
-    for name in MARGINS:
-        usual = usual & (F.col(name) <= F.col(f"_{name}"))
+    for name, (n, of) in RATIOS.items():
+        usual = usual & (F.col(n) <= F.col(f"_{name}") * F.col(of) + CHANCE)
     return joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(True))).select(*measured.columns, "kept")

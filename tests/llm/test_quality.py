@@ -49,5 +49,33 @@ def test_symbols_are_judged_by_what_is_usual_in_the_group(spark):
     assert {r.doc_id for r in judge_quality(docs).collect() if not r.kept} == {200, 201, 202, 203}
 
 
+def test_verdicts_follow_from_each_groups_quantiles(spark):
+    rng = random.Random(8)
+
+    def text():
+        n, share, lines = rng.randrange(20, 80), rng.choice([0] * 17 + [0.1, 0.5, 3]), rng.randrange(1, 6)
+        words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randrange(3, 9))) + "|" * int(share + rng.random()) for _ in range(n)]
+        return " ".join(words) + "\nthe same line" * rng.choice([0] * 16 + [1, lines, 9, 9])
+
+    rows = [(i, text(), rng.choice(["en", "de", None]), rng.choice(["a", None])) for i in range(600)]
+    got = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    groups = {}
+    for i, _, *group in rows:
+        if not got[i].base_failed:
+            groups.setdefault(tuple(group), []).append(got[i])
+    kept, by_quartiles = set(), 0
+    for members in groups.values():
+        usual = set(r.doc_id for r in members)
+        for count, of in (("n_symbols", "n_words"), ("n_dup_lines", "n_lines"), ("word_chars", "n_words")):
+            ordered = sorted(r[count] / r[of] for r in members)
+            low, high, upper = (ordered[-(-len(ordered) * q // 100) - 1] for q in (25, 75, 90))
+            by_quartiles += high > low
+            limit = high + 4 * (high - low) if high > low else upper + 4 * (upper - high)
+            usual -= {r.doc_id for r in members if r[count] > limit * r[of] + 2}
+        kept |= usual
+    assert {i for i, r in got.items() if r.kept} == kept
+    assert 0 < by_quartiles < 18 and 20 < len(kept) < sum(map(len, groups.values()))
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).collect() == []
