@@ -7,11 +7,14 @@ import os
 import tempfile
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from cardlake.operators.cleaning import clean_branches
 from cardlake.plans.warehouse import FEED_SCHEMAS, TABLE_NAMES, load_warehouse, read_declared
 from cardlake.schemas import CUSTOMER_JSON_DECLARED
 from cardlake.sources.http import fetch_endpoints, http_fetcher
-from cardlake.sources.jdbc import export_tables, read_jdbc
+from cardlake.sources.jdbc import export_tables, read_jdbc, replace_table
 from cardlake.sources.json_files import read_json_inferred, read_json_typed, write_json_lines
 
 
@@ -53,6 +56,17 @@ def test_jdbc_overwrite_twice_and_parallel_read(spark):
     assert back.count() == 1000 and back.agg({"k": "sum"}).first()[0] == sum(range(1000))
 
 
+def test_a_failed_replacement_leaves_the_old_table(spark):
+    url = f"jdbc:derby:memory:cardlake_test_{uuid.uuid4().hex[:8]};create=true"
+    replace_table(spark.range(100).select(F.col("id").alias("k")), url, "t")
+    broken = spark.range(0, 1000, 1, 4).select(F.when(F.col("id") == 900, F.raise_error(F.lit("lost"))).otherwise(F.col("id")).cast("long").alias("k"))
+    with pytest.raises(Exception, match="lost"):
+        replace_table(broken, url, "t")
+    assert read_jdbc(spark, url, "t").count() == 100
+    replace_table(spark.range(7).select(F.col("id").alias("k")), url, "t")
+    assert sorted(r.k for r in read_jdbc(spark, url, "t").collect()) == list(range(7))
+
+
 def test_fetch_reports_status_per_url(spark):
     folder = tempfile.mkdtemp(prefix="pages-")
     with open(os.path.join(folder, "p1.json"), "w", encoding="utf-8") as fh:
