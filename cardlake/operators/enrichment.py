@@ -1,9 +1,9 @@
 """Joining transactions to branch and customer master data.
 
-The branch dimension is small and fixed, so it is broadcast once its row
-count is checked; the customer dimension grows with the business and is
-joined with a sort-merge join in which SSNs carrying a large share of the
-transactions (a corporate card holder) are salted over many tasks.
+Both are stored first, so that adaptive execution knows their size: it
+broadcasts what is small, such as the branches, and otherwise splits an SSN
+that carries a large share of the transactions, such as a corporate card
+holder's.  Storing starts a job when an operator is called.
 """
 
 from __future__ import annotations

@@ -155,7 +155,8 @@ def statement_batch(requests: DataFrame, txns: DataFrame) -> DataFrame:
     SSN requests and card requests are two equi-joins (on ``CUST_SSN`` and
     ``CUST_CC_NO``) with the date range as a join condition; adaptive
     execution broadcasts the request side when it is small at run time, and
-    a card or SSN carrying a large share of the transactions is salted.
+    otherwise splits a card or SSN that carries a large share of the
+    transactions.
     """
     r = _requests_with_bounds(requests)
     valid = r.filter(F.col("_start").isNotNull() & F.col("_end").isNotNull()
