@@ -14,7 +14,7 @@ from cardlake.operators.cleaning import clean_branches
 from cardlake.plans.warehouse import FEED_SCHEMAS, TABLE_NAMES, load_warehouse, read_declared
 from cardlake.schemas import CUSTOMER_JSON_DECLARED
 from cardlake.sources.http import fetch_endpoints, http_fetcher
-from cardlake.sources.jdbc import export_tables, read_jdbc, replace_table
+from cardlake.sources.jdbc import export_tables, read_jdbc, read_jdbc_evenly, replace_table
 from cardlake.sources.json_files import read_json_inferred, read_json_typed, write_json_lines
 
 
@@ -56,6 +56,20 @@ def test_jdbc_overwrite_twice_and_parallel_read(spark):
     assert back.count() == 1000 and back.agg({"k": "sum"}).first()[0] == sum(range(1000))
 
 
+def test_a_skewed_key_is_read_in_even_parts(spark):
+    url = f"jdbc:derby:memory:cardlake_test_{uuid.uuid4().hex[:8]};create=true"
+    keys = spark.range(1000).select(F.when(F.col("id") >= 5, F.when(F.col("id") < 995, F.col("id")).otherwise(F.col("id") * 1_000_000)).alias("k"))
+    replace_table(keys, url, "t")
+    even = read_jdbc_evenly(spark, url, "t", "k", 4)
+    sizes = [r["count"] for r in even.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and min(sizes) > 200 and sum(sizes) == 1000
+    assert even.exceptAll(keys).isEmpty()
+    replace_table(keys.filter("k < 0"), url, "t")
+    assert read_jdbc_evenly(spark, url, "t", "k", 4).count() == 0
+    replace_table(keys.select(F.lit(7).cast("long").alias("k")), url, "t")
+    assert read_jdbc_evenly(spark, url, "t", "k", 4).count() == 1000
+
+
 def test_a_failed_replacement_leaves_the_old_table(spark):
     url = f"jdbc:derby:memory:cardlake_test_{uuid.uuid4().hex[:8]};create=true"
     replace_table(spark.range(100).select(F.col("id").alias("k")), url, "t")
