@@ -54,12 +54,14 @@ def branch_hours_heatmap(txns: DataFrame, terminal_log: DataFrame) -> DataFrame:
     """Distinct transactions of each branch by weekday (1 is Monday) and hour of the day, in UTC.
 
     The terminals' log gives the hour.  Transactions without a valid one are left out.
+    A transaction comes once for each branch and weekday and has one hour, so
+    that cells are counted without telling ids apart again.
     """
     dated = (txns.filter(F.col("TRANSACTION_ID").isNotNull() & F.col("BRANCH_CODE").isNotNull() & F.col("TXN_DATE").isNotNull())
              .select("TRANSACTION_ID", "BRANCH_CODE", (F.weekday("TXN_DATE") + 1).alias("weekday")).distinct())
     timed = dated.join(valid_times(terminal_log), F.col("TRANSACTION_ID") == F.col("_id"))
     return (timed.groupBy("BRANCH_CODE", "weekday", F.substring("_time", 1, 2).cast("int").alias("hour"))
-            .agg(F.countDistinct("TRANSACTION_ID").alias("transaction_count")))
+            .agg(F.count(F.lit(1)).alias("transaction_count")))
 
 
 # ------------------------------------------------------------ reference SQL

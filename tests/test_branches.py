@@ -44,3 +44,11 @@ def test_heatmap_by_hand(spark):
     log = spark.createDataFrame([(1, "09:59"), (1, "09:59"), (2, "09:00"), (3, "23:59"), (4, "24:00"), (5, "10:00"), (6, "10:00"), (7, "9:05"), (8, "10:00"), (4, None)],
                                 "TRANSACTION_ID long, TIME_OF_DAY string")
     assert {tuple(r) for r in branch_hours_heatmap(txns, log).collect()} == {(10, 1, 9, 2), (11, 7, 23, 1)}
+
+
+def test_heatmap_tells_ids_apart_once(spark):
+    txns = spark.createDataFrame([(1, 10, "2024-01-01")], "TRANSACTION_ID long, BRANCH_CODE long, d string").selectExpr(
+        "TRANSACTION_ID", "BRANCH_CODE", "date(d) AS TXN_DATE")
+    log = spark.createDataFrame([(1, "09:59")], "TRANSACTION_ID long, TIME_OF_DAY string")
+    plan = branch_hours_heatmap(txns, log)._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(distinct" not in plan.lower()
