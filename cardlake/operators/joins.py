@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 
 from cardlake.config import stored
 
+TASK_ROWS = 500_000
+
 
 def join_stored(big: DataFrame, small: DataFrame, condition: Column, how: str = "left") -> DataFrame:
     """``big`` joined to ``small``, which is computed once and stored first.
@@ -17,3 +19,14 @@ def join_stored(big: DataFrame, small: DataFrame, condition: Column, how: str =
     since only inner and left joins are split.
     """
     return big.join(stored(small, "join"), condition, how)
+
+
+def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """``rows``, at most ``count``, dealt by ``keys`` to tasks of about ``TASK_ROWS`` rows each.
+
+    Adaptive execution sizes tasks by their compressed bytes.  Rows that are
+    much alike take few of them, but all of their memory once they are sorted.
+    Where every core gets no more than ``TASK_ROWS`` anyway, nothing is dealt anew.
+    """
+    tasks = -(-count // TASK_ROWS)
+    return rows.repartition(tasks, *keys) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows
