@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -118,3 +119,15 @@ def test_daily_totals_are_final_and_drop_rows_past_the_allowance(spark, session_
     assert got["2020-01-02"] == (1, 4.0)
     assert got["2020-01-10"] == (1, 8.0)
     assert "2020-01-20" not in got
+
+
+def test_many_small_files_make_one_batch_and_state_is_kept_on_disk(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    landing, changes, ckpt = f"{base}/landing", f"{base}/changes", f"{base}/ckpt"
+    for i in range(6):
+        _land(spark, [_rows("20200110", dt.datetime(2020, 1, 10, i), i % 3, float(i))], landing)
+    S.run_available(S.first_arrivals(S.feed_stream(spark, landing, max_bytes_per_trigger=1 << 30), changes, ckpt))
+    assert [p.name for p in Path(changes).glob("batch_id=*")] == ["batch_id=0"]
+    assert not list(Path(ckpt, "state").rglob("*.delta")) and list(Path(ckpt, "state").rglob("*.zip"))
+    got = S.latest_from_changelog(spark, changes, ["TRANSACTION_ID"], TXN_FEED)
+    assert {(r.TRANSACTION_ID, r.TRANSACTION_VALUE) for r in got.collect()} == {(0, 0.0), (1, 1.0), (2, 2.0)}
