@@ -270,7 +270,7 @@ def _places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each piece's sequence, its place behind the earlier pieces there, and how full the sequence is."""
     for frame in frames:
         for row in frame.itertuples():
-            labels, sizes = np.asarray(row.bins), np.asarray(row.lengths, np.int64)
+            labels, sizes = np.asarray(row.bins, np.int64), np.asarray(row.lengths, np.int64)
             order = np.argsort(labels, kind="stable")
             before = np.cumsum(sizes[order]) - sizes[order]
             first = np.flatnonzero(np.diff(labels[order], prepend=-1))

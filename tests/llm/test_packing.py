@@ -54,6 +54,17 @@ def test_packing_is_dense_and_gapless(spark):
     assert len(sequences) <= -(-sum(lengths) // 100) + 1
 
 
+def test_more_problems_than_small_numbers_can_tell_apart(spark):
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "1 + id % 37 AS length")
+    got = pack_pieces(pieces, max_tokens=100, islands=1, epochs=1, problem_size=10).collect()
+    assert sorted(r.doc_id for r in got) == list(range(3000))
+    assert len({(r.sequence_id, r.offset) for r in got}) == 3000
+    fills = {}
+    for r in got:
+        fills[r.sequence_id] = fills.get(r.sequence_id, 0) + r.length
+    assert max(fills.values()) <= 100
+
+
 def test_evolution_needs_fewer_sequences_than_best_fit():
     # 90 sequences can be filled exactly, but the longest pieces first leave room that nothing fits.
     lengths = np.repeat([51, 27, 26, 23], [60, 60, 60, 120])
