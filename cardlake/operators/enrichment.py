@@ -35,8 +35,8 @@ def enriched_transactions(txns: DataFrame, branches: DataFrame, customers: DataF
         F.col("BRANCH_CODE").alias("_bc"), "BRANCH_STATE", "BRANCH_CITY")
     cc = current_customers(customers).select(
         F.col("SSN").alias("_ssn"), "CUST_STATE", "CUST_ZIP", "LAST_NAME")
-    with_branch = join_stored(txns, cb, F.col("BRANCH_CODE") == F.col("_bc"))
-    joined = join_stored(with_branch, cc, F.col("CUST_SSN") == F.col("_ssn"))
+    with_branch = join_stored(txns, cb, F.col("BRANCH_CODE") == F.col("_bc"), unique=True)
+    joined = join_stored(with_branch, cc, F.col("CUST_SSN") == F.col("_ssn"), unique=True)
     return joined.select("TRANSACTION_ID", "CUST_SSN", "BRANCH_CODE", "TXN_DATE", "TRANSACTION_VALUE",
                          "BRANCH_STATE", "BRANCH_CITY", "CUST_STATE", "CUST_ZIP", "LAST_NAME")
 

@@ -56,7 +56,7 @@ def analyst_extract(txns: DataFrame, customers: DataFrame, secret: str) -> DataF
     each other; without it, trying all numbers finds no token's key.
     """
     token = keyed_token(txns.sparkSession, secret)
-    joined = join_stored(txns, home_areas(customers), F.col("CUST_SSN") == F.col("_ssn"))
+    joined = join_stored(txns, home_areas(customers), F.col("CUST_SSN") == F.col("_ssn"), unique=True)
     return joined.select(token("customer", F.col("CUST_SSN")).alias("customer_token"), token("card", F.col("CUST_CC_NO")).alias("card_token"),
                          "TXN_MONTH", "BRANCH_CODE", "TRANSACTION_TYPE", "TRANSACTION_VALUE", "home_area")
 

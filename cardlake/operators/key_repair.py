@@ -25,7 +25,8 @@ def repair_transaction_keys(txns: DataFrame, customers: DataFrame) -> DataFrame:
     pairs = customers.select("SSN", "CREDIT_CARD_NO").distinct()
     people = pairs.filter("SSN is not null").groupBy(F.col("SSN").alias("_ssn")).agg(_only("CREDIT_CARD_NO").alias("_only_card"))
     cards = pairs.filter("CREDIT_CARD_NO is not null").groupBy(F.col("CREDIT_CARD_NO").alias("_card")).agg(_only("SSN").alias("_owner")).filter("_owner is not null")
-    joined = join_stored(join_stored(txns, people, F.col("CUST_SSN") == F.col("_ssn")), cards, F.col("CUST_CC_NO") == F.col("_card"))
+    known = join_stored(txns, people, F.col("CUST_SSN") == F.col("_ssn"), unique=True)
+    joined = join_stored(known, cards, F.col("CUST_CC_NO") == F.col("_card"), unique=True)
     repaired = (F.when(F.col("_ssn").isNull() & F.col("_owner").isNotNull(), "customer")
                 .when(F.col("CUST_CC_NO").isNull() & F.col("_only_card").isNotNull(), "card"))
     fixed = {"CUST_SSN": F.when(F.col("repaired") == "customer", F.col("_owner")).otherwise(F.col("CUST_SSN")),

@@ -68,8 +68,8 @@ def orphan_transactions(txns: DataFrame, branch_feed: DataFrame, customer_feed:
     ssns = (customer_feed.select(F.col("SSN").alias("_ssn")).filter(F.col("_ssn").isNotNull())
             .distinct().withColumn("_known_customer", F.lit(True)))
     t = txns.select("TRANSACTION_ID", "BRANCH_CODE", "CUST_SSN")
-    flagged = join_stored(join_stored(t, codes, F.col("BRANCH_CODE") == F.col("_code")), ssns,
-                          F.col("CUST_SSN") == F.col("_ssn"))
+    flagged = join_stored(join_stored(t, codes, F.col("BRANCH_CODE") == F.col("_code"), unique=True), ssns,
+                          F.col("CUST_SSN") == F.col("_ssn"), unique=True)
     reasons = F.array_compact(F.array(
         F.when(F.col("BRANCH_CODE").isNull(), F.lit("missing_branch")),
         F.when(F.col("BRANCH_CODE").isNotNull() & F.col("_known_branch").isNull(), F.lit("unknown_branch")),
@@ -89,12 +89,12 @@ def card_owner_mismatch(txn_feed: DataFrame, customer_feed: DataFrame) -> DataFr
          .select("TRANSACTION_ID", "CUST_SSN", "CUST_CC_NO"))
     cards = (customer_feed.filter(F.col("SSN").isNotNull()).groupBy(F.col("SSN").alias("_ssn"))
              .agg(F.collect_set("CREDIT_CARD_NO").alias("_cards")))
-    mismatched = (join_stored(t, cards, F.col("CUST_SSN") == F.col("_ssn"))
+    mismatched = (join_stored(t, cards, F.col("CUST_SSN") == F.col("_ssn"), unique=True)
                   .filter(F.col("_ssn").isNotNull() & ~F.array_contains("_cards", F.col("CUST_CC_NO"))))
     owners = (customer_feed.filter(F.col("CREDIT_CARD_NO").isNotNull())
               .groupBy(F.col("CREDIT_CARD_NO").alias("_card"))
               .agg(F.min("SSN").alias("owner_ssn")))
-    joined = join_stored(mismatched, owners, F.col("CUST_CC_NO") == F.col("_card"))
+    joined = join_stored(mismatched, owners, F.col("CUST_CC_NO") == F.col("_card"), unique=True)
     return joined.select("TRANSACTION_ID", "CUST_SSN", "CUST_CC_NO", "owner_ssn")
 
 

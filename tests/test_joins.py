@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cardlake.operators import joins
 from cardlake.operators.joins import join_stored
+from cardlake.operators.key_repair import repair_transaction_keys
 
 
 def test_hot_key_is_split(spark):
@@ -26,3 +28,20 @@ def test_hot_key_is_split(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_transactions_of_a_hot_card_are_repaired_unsorted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 100)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        customers = spark.range(300).selectExpr("id AS SSN", "concat('c', id) AS CREDIT_CARD_NO")
+        txns = spark.range(5000).selectExpr("id AS TRANSACTION_ID", "if(id % 5 = 0, null, 7L) AS CUST_SSN", "if(id % 5 = 1, null, 'c7') AS CUST_CC_NO")
+        repaired = repair_transaction_keys(txns, customers)
+        rows = repaired.collect()
+        assert len(rows) == 5000 and {(r.CUST_SSN, r.CUST_CC_NO) for r in rows} == {(7, "c7")}
+        assert [sum(r.repaired == kind for r in rows) for kind in ("customer", "card", None)] == [1000, 1000, 3000]
+        plan = repaired._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
