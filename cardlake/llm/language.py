@@ -97,6 +97,7 @@ def fit_languages(labelled: DataFrame, sample: int = 400, clusters: int = 4) ->
         for frame in frames:
             counts = [ngram_counts(text).astype("<i4").tobytes() for text in frame["text"]]
             yield pd.DataFrame({"lang": frame["lang"], "counts": counts})
+        return_memory()
 
     counted = stored(chosen.select("text", "lang").mapInPandas(count, "lang string, counts binary"), "language")
 
@@ -155,4 +156,5 @@ def language_of(model: Broadcast, text: Column, slack: float = 0.5) -> Column:
         return_memory()
         return pd.concat(found, ignore_index=True) if found else pd.DataFrame({"lang": [], "score": [], "accepted": []})
 
-    return F.pandas_udf(predict, "lang string, score double, accepted boolean")(text)
+    # Else Spark predicts twice where a filter and a column use the same result.
+    return F.pandas_udf(predict, "lang string, score double, accepted boolean").asNondeterministic()(text)

@@ -13,7 +13,7 @@ then compared in blocks.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -187,8 +187,11 @@ def _group_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return alike.select("a", F.col("prefix_group").alias("b")).unionByName(sizes.filter("b is not null").select("a", "b"))
 
 
-def _members(chosen: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` whose keys ``chosen`` holds, and a few others, told apart by a small broadcast table before anything is shuffled."""
+Batches = Iterator[pa.RecordBatch]
+
+
+def _members(chosen: DataFrame, rows: DataFrame, keys: list[str], refined: Callable[[Batches], Batches]) -> DataFrame:
+    """``refined`` ``rows`` whose keys ``chosen`` holds, and a few others, told apart by a small broadcast table before anything is shuffled."""
     hashed = lambda df: df.select("*", F.xxhash64(*keys).alias("_key"))
     twice = lambda batches: (np.repeat(np.asarray(batch.column("_key")).view(np.uint64), 2) for batch in batches)
     bits, names = repeated_hashes(hashed(chosen).select("_key"), twice, 1, MEMBER_BITS), rows.columns
@@ -198,7 +201,7 @@ def _members(chosen: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
             found = is_repeated(bits.value, np.asarray(batch.column("_key")).view(np.uint64), 1, MEMBER_BITS)
             yield batch.filter(pa.array(found)).select(names)
 
-    return hashed(rows).mapInArrow(keep, rows.schema)
+    return hashed(rows).mapInArrow(lambda batches: refined(keep(batches)), rows.schema)
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75, sketch_bits: int | None = None) -> DataFrame:
@@ -239,9 +242,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, sketch_bits:
 
     likely = sets.filter("shingles is not null")
     left = repeated_hashes(likely.select("shingles"), shared_shingles, 1, sketch_bits)
-    possible = likely.mapInArrow(lambda batches: _refine(left.value, sketch_bits, percent, batches), SETS_SCHEMA)
-    counts = hash_counts(possible.select("shingles"), shared_shingles)
-    prefixes = possible.mapInArrow(lambda batches: _prefixes(counts.value, percent, batches), PREFIX_SCHEMA)
+    # Refined within the function that uses the rows: a second one in a task would need a second Python process.
+    refined = lambda batches: _refine(left.value, sketch_bits, percent, batches)
+    counts = hash_counts(likely, lambda batches: shared_shingles(refined(batches)))
+    prefixes = likely.mapInArrow(lambda batches: _prefixes(counts.value, percent, refined(batches)), PREFIX_SCHEMA)
     contents = stored(prefixes.groupBy("content").agg(F.min("doc_id").alias("holder"), *[F.first(c).alias(c) for c in ("n_shingles", "prefix_group", "prefix")]), "near")
     entries = contents.select(F.explode("prefix").alias("shingle"), F.col("n_shingles").alias("size"), "prefix_group").distinct()
     candidates = stored(connected_components(_group_pairs(entries, percent)), "near")
@@ -256,7 +260,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, sketch_bits:
              .select("candidate", "content", F.col("holder").alias("doc_id"), "side",
                      F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
     sided = stored(sided, "near")
-    held = _members(sided, possible, ["content", "doc_id"])
+    held = _members(sided, likely, ["content", "doc_id"], refined)
     compared = held.join(sided, ["content", "doc_id"])
     links = connected_components(compared.groupBy("candidate", "low", "high").applyInPandas(_links(percent), "a long, b long"))
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.config import stored
-from cardlake.llm.text import slices, split_words, text_buffers
+from cardlake.llm.text import return_memory, slices, split_words, text_buffers
 
 SLOT_BITS, SLOT_TOKENS = 20, 6
 WORDS_A_CALL = 5000
@@ -262,6 +262,7 @@ def _epoch(size: int, epoch: int):
                     labels[items] = i
                 found.append((row.problem, row.island, labels, len(best), row.rows, row.lengths))
             yield pd.DataFrame(found, columns=["problem", "island", "bins", "n_bins", "rows", "lengths"])
+        return_memory()
 
     return run
 
@@ -277,6 +278,7 @@ def _places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"_row": np.asarray(row.rows)[order], "_length": sizes[order], "sequence_id": (row.problem << 24) + labels[order],
                                 "offset": before - np.repeat(before[first], np.diff(first, append=len(order))),
                                 "_fill": np.bincount(labels, sizes)[labels[order]].astype(np.int64)})
+    return_memory()
 
 
 def _pack(pieces: DataFrame, problems: int, max_tokens: int, islands: int, epochs: int) -> DataFrame:

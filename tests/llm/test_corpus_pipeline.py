@@ -38,6 +38,11 @@ def test_languages_are_set_and_unlabelled_corpora_stay_whole(spark):
     assert known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").count() == docs.count()
 
 
+def test_each_text_is_predicted_once(spark):
+    plan = known_languages(spark, made_up_documents(spark), "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_stages_keep_other_columns_and_take_empty_tables(spark, data_dir):
     docs = with_extras(made_up_documents(spark))
     for _, stage in STAGES[:-1]:
