nightly_load: scan the batch and the merged rows less often

Symptom: a first load of 3.4 million transactions read 30.7 million rows.
Evidence: the batch was stored and read three times, for its newest night, its ids and the merge; the stored ids were read twice to look them up in an empty table, and the merged rows three times, for the report, the changed parts and the write.
Fix: one small count by night and part now gives the report, the newest night and the changed parts. The ids are no longer stored, and a batch is stored only if the table already has rows to look up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1124 -> 916 s, shuffle 7.73 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.93 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5301 -> 3926 s, shuffle 47.76 -> 38.85 GB, spill 1.14 -> 0.00 GB, read 22.40 -> 12.25 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 1115 -> 933 s, shuffle 7.67 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.91 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -58,33 +58,36 @@ def load_nights(spark: SparkSession, root: str, txns: DataFrame, through: dt.dat
     interrupted leaves both as they were.  Loading a night again changes nothing.
     """
     table = transaction_store(spark, root)
-    info = table.manifest().info
+    _, parts, info = table.manifest()
     rows = txns.select(*CLEAN_TXN_COLUMNS)
     if "loaded_through" in info:
         rows = rows.filter(F.col("RECEIVED_AT") >= _midnight_after(dt.date.fromisoformat(info["loaded_through"])))
     if through is not None:
         rows = rows.filter(F.col("RECEIVED_AT") < _midnight_after(through))
     rows = rows.withColumn("_night", utc_date("RECEIVED_AT"))
-    nights = stored(latest_transaction_versions(rows, "_night"), "nightly")
-    rejected = stored(rows.filter(F.col("TRANSACTION_ID").isNull()).groupBy("_night").agg(F.count(F.lit(1)).alias("rejected")), "nightly")
-    newest = nights.select("_night").unionByName(rejected.select("_night")).agg(F.max("_night")).first()[0]
-    if newest is None:
-        return load_report(spark, root)
-
-    ids = stored(nights.select(F.col("TRANSACTION_ID").alias("_id")).distinct(), "nightly")
-    known = table.read().join(ids, F.col("TRANSACTION_ID") == F.col("_id")).drop("_id")
+    nights, known = latest_transaction_versions(rows, "_night"), table.read()
+    if parts:  # a first load has nothing to look up, so it uses the batch only once
+        nights = stored(nights, "nightly")
+        known = known.join(nights.select("TRANSACTION_ID"), "TRANSACTION_ID", "left_semi")
     states = stored(_classified(nights, known), "nightly")
-    counted = states.filter("_night is not null").groupBy("_night").agg(
+
+    changes = states.filter("_night is not null").groupBy("_night", "FIRST_LOADED").agg(
         *[F.count_if(F.col("_change") == kind).alias(kind) for kind in ("inserted", "corrected", "resent")])
-    report = counted.join(rejected, "_night", "full").select(
-        F.col("_night").alias("load_date"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in REPORT.fieldNames()[1:]])
+    rejected = rows.filter(F.col("TRANSACTION_ID").isNull()).groupBy("_night").agg(F.count(F.lit(1)).alias("rejected"))
+    counts = stored(changes.unionByName(rejected, allowMissingColumns=True), "nightly")
+    newest = counts.agg(F.max("_night")).first()[0]
+    if newest is None:
+        return load_report(spark, root)
+    report = counts.groupBy(F.col("_night").alias("load_date")).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in REPORT.fieldNames()[1:]])
     folder = f"{root.rstrip('/')}/report-{uuid.uuid4().hex}"
     report.write.parquet(folder)
 
     latest = states.filter("_last")
-    parts = [str(r[0]) for r in latest.select("FIRST_LOADED").distinct().collect()]
-    others = table.read(parts).join(ids, F.col("TRANSACTION_ID") == F.col("_id"), "left").filter("_id is null").drop("_id")
-    table.replace(others.unionByName(latest.select(*STORED_TXNS.fieldNames())), F.col("FIRST_LOADED"), parts,
+    changed = [str(r[0]) for r in counts.filter("FIRST_LOADED is not null").select("FIRST_LOADED").distinct().collect()]
+    replaced = states.filter("_night is null").select("TRANSACTION_ID")
+    others = table.read(changed).join(replaced, "TRANSACTION_ID", "left_anti")
+    table.replace(others.unionByName(latest.select(*STORED_TXNS.fieldNames())), F.col("FIRST_LOADED"), changed,
                   {"loaded_through": str(max(newest, through or newest)), "reports": [*info.get("reports", []), folder]})
     return load_report(spark, root)
 

@@ -8,8 +8,10 @@ import pytest
 from compare import diff, duck, rows_of_duck, rows_of_spark
 from pyspark.sql import functions as F
 
+from cardlake import config
 from cardlake.operators.cleaning import clean_transactions
 from cardlake.operators.keys import latest_transaction_versions
+from cardlake.plans import nightly
 from cardlake.plans.feedset import FeedSet
 from cardlake.plans.nightly import NIGHTLY_REPORT_SQL, load_nights, load_report, transaction_store
 from cardlake.schemas import CLEAN_TXN_COLUMNS, TXN_FEED
@@ -17,7 +19,7 @@ from cardlake.schemas import CLEAN_TXN_COLUMNS, TXN_FEED
 
 def landed(spark, rows):
     return clean_transactions(spark.createDataFrame(
-        [("4000000000000001", "20200101", 1, 1, "Food", value, i, dt.datetime.fromisoformat(at)) for i, value, at in rows], TXN_FEED))
+        [("4000000000000001", "20200101", 1, 1, "Food", value, i, at and dt.datetime.fromisoformat(at)) for i, value, at in rows], TXN_FEED))
 
 
 def test_report_by_hand_and_small_rewrites(spark, tmp_path):
@@ -54,3 +56,30 @@ def test_interrupted_night_changes_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="lost"):
         load_nights(spark, str(tmp_path), lost)
     assert transaction_store(spark, str(tmp_path)).read().count() == 1 and load_report(spark, str(tmp_path)).count() == 1
+
+
+def test_first_load_stores_its_transactions_once(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(nightly, "stored", lambda df, name: kept.append(df.columns) or config.stored(df, name))
+    load_nights(spark, str(tmp_path), landed(spark, [(1, 5.0, "2020-01-01T10:00:00"), (None, 5.0, "2020-01-01T10:00:00")]))
+    assert sum("TRANSACTION_VALUE" in columns for columns in kept) == 1
+
+
+def test_corrections_keep_the_other_rows_of_a_day(spark, tmp_path):
+    root, day = str(tmp_path), dt.date(2020, 1, 1)
+    txns = landed(spark, [(1, 5.0, "2020-01-01T10:00:00"), (2, 6.0, "2020-01-01T10:00:00"), (2, 6.0, "2020-01-01T10:00:00"),
+                          (1, 7.0, "2020-01-02T10:00:00"), (1, 7.0, "2020-01-03T10:00:00"), (3, 1.0, "2020-01-03T10:00:00")])
+    load_nights(spark, root, txns, day)
+    assert {tuple(r) for r in load_nights(spark, root, txns).collect()} == {
+        (day, 2, 0, 0, 0), (dt.date(2020, 1, 2), 0, 1, 0, 0), (dt.date(2020, 1, 3), 1, 0, 1, 0)}
+    rows = transaction_store(spark, root).read().select("TRANSACTION_ID", "TRANSACTION_VALUE", "FIRST_LOADED").collect()
+    assert sorted(map(tuple, rows)) == [(1, 7.0, day), (2, 6.0, day), (3, 1.0, dt.date(2020, 1, 3))]
+
+
+def test_rows_without_arrival_time(spark, tmp_path):
+    txns = landed(spark, [(1, 5.0, None), (1, 6.0, "2020-01-01T10:00:00"), (None, 1.0, None), (None, 1.0, "2020-01-01T10:00:00")])
+    report = {tuple(r) for r in load_nights(spark, f"{tmp_path}/a", txns).collect()}
+    assert report == {(None, 0, 0, 0, 1), (dt.date(2020, 1, 1), 0, 1, 0, 1)}
+    assert load_nights(spark, f"{tmp_path}/b", txns.filter("RECEIVED_AT is null")).collect() == []
+    with pytest.raises(ValueError):
+        load_nights(spark, f"{tmp_path}/c", txns.unionByName(landed(spark, [(2, 5.0, None)])))
