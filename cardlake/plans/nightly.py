nightly_load: shuffle the compared columns once

Symptom: telling corrections from re-sent rows shuffled 266 MB for 3.4 million transactions that take 106 MB once stored.
Evidence: the window compared structs of eight columns, which were built before its shuffle and sort, so every row carried these columns twice.
Fix: the window compares the columns one by one, NULL equal to NULL as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1124 -> 916 s, shuffle 7.73 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.93 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5301 -> 3926 s, shuffle 47.76 -> 38.85 GB, spill 1.14 -> 0.00 GB, read 22.40 -> 12.25 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 1115 -> 933 s, shuffle 7.67 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.91 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,10 +42,9 @@ def _classified(nights: DataFrame, known: DataFrame) -> DataFrame:
     states = nights.withColumn("FIRST_LOADED", F.lit(None).cast("date")).unionByName(known.withColumn("_night", F.lit(None).cast("date")))
     own = Window.partitionBy("TRANSACTION_ID")
     in_time = own.orderBy("_night")
-    values = states.withColumn("_values", F.struct(*COMPARED))
-    before = F.lag("_values").over(in_time)
-    change = F.when(before.isNull(), "inserted").when(before.eqNullSafe(F.col("_values")), "resent").otherwise("corrected")
-    return values.select(*CLEAN_TXN_COLUMNS, "_night", change.alias("_change"), F.lead("_values").over(in_time).isNull().alias("_last"),
+    same = reduce(and_, [F.lag(c).over(in_time).eqNullSafe(F.col(c)) for c in COMPARED])
+    change = F.when(F.lag("TRANSACTION_ID").over(in_time).isNull(), "inserted").when(same, "resent").otherwise("corrected")
+    return states.select(*CLEAN_TXN_COLUMNS, "_night", change.alias("_change"), F.lead("TRANSACTION_ID").over(in_time).isNull().alias("_last"),
                          F.min(F.coalesce("FIRST_LOADED", "_night")).over(own).alias("FIRST_LOADED"))
 
 

@@ -83,3 +83,11 @@ def test_rows_without_arrival_time(spark, tmp_path):
     assert load_nights(spark, f"{tmp_path}/b", txns.filter("RECEIVED_AT is null")).collect() == []
     with pytest.raises(ValueError):
         load_nights(spark, f"{tmp_path}/c", txns.unionByName(landed(spark, [(2, 5.0, None)])))
+
+
+def test_compared_values_are_shuffled_once(spark):
+    nights = landed(spark, [(1, None, "2020-01-01T10:00:00"), (1, None, "2020-01-02T10:00:00")]).withColumn("_night", F.to_date("RECEIVED_AT"))
+    known = spark.createDataFrame([], nightly.STORED_TXNS)
+    states = nightly._classified(nights, known)
+    assert "struct(" not in states._jdf.queryExecution().executedPlan().toString()
+    assert [r._change for r in states.sort("_night").collect()] == ["inserted", "resent"]
