nightly_load: leave the stored table alone when nothing new has landed

Symptom: a load without news listed all 2,131 stored parts, since the table was opened before the batch was known to be empty; this came with the change that scans the batch less often.
Evidence: such a load ran 2,159 tasks and took 6.9 s, with 3.3 million transactions stored.
Fix: the stored table is opened only if the batch has ids to look up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1124 -> 916 s, shuffle 7.73 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 1.93 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5301 -> 3926 s, shuffle 47.76 -> 38.85 GB, spill 1.14 -> 0.00 GB, read 22.40 -> 12.25 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 1115 -> 933 s, shuffle 7.67 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 1.91 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -66,10 +66,11 @@ def load_nights(spark: SparkSession, root: str, txns: DataFrame, through: dt.dat
     if through is not None:
         rows = rows.filter(F.col("RECEIVED_AT") < _midnight_after(through))
     rows = rows.withColumn("_night", utc_date("RECEIVED_AT"))
-    nights, known = latest_transaction_versions(rows, "_night"), table.read()
+    nights, known = latest_transaction_versions(rows, "_night"), table.read([])
     if parts:  # a first load has nothing to look up, so it uses the batch only once
         nights = stored(nights, "nightly")
-        known = known.join(nights.select("TRANSACTION_ID"), "TRANSACTION_ID", "left_semi")
+        if not nights.isEmpty():
+            known = table.read().join(nights.select("TRANSACTION_ID"), "TRANSACTION_ID", "left_semi")
     states = stored(_classified(nights, known), "nightly")
 
     changes = states.filter("_night is not null").groupBy("_night", "FIRST_LOADED").agg(

@@ -65,6 +65,15 @@ def test_first_load_stores_its_transactions_once(spark, tmp_path, monkeypatch):
     assert sum("TRANSACTION_VALUE" in columns for columns in kept) == 1
 
 
+def test_load_without_news_reads_no_stored_rows(spark, tmp_path, monkeypatch):
+    txns, asked = landed(spark, [(1, 5.0, "2020-01-01T10:00:00")]), []
+    report = load_nights(spark, str(tmp_path), txns).collect()
+    read = nightly.PartTable.read
+    monkeypatch.setattr(nightly.PartTable, "read", lambda table, parts=None: asked.append(parts) or read(table, parts))
+    assert load_nights(spark, str(tmp_path), txns).collect() == report
+    assert None not in asked
+
+
 def test_corrections_keep_the_other_rows_of_a_day(spark, tmp_path):
     root, day = str(tmp_path), dt.date(2020, 1, 1)
     txns = landed(spark, [(1, 5.0, "2020-01-01T10:00:00"), (2, 6.0, "2020-01-01T10:00:00"), (2, 6.0, "2020-01-01T10:00:00"),
